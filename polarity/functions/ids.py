@@ -55,7 +55,7 @@ def parse_message_id(col: Column | str) -> Column:
 
 def micros_since_epoch(col: Column | str) -> Column:
     """Exact microseconds since 1970-01-01 of a wall-clock (NTZ) time read as UTC."""
-    return F.timestampdiff("MICROSECOND", F.expr(EPOCH_NTZ), as_col(col))
+    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), as_col(col))
 
 
 def epoch_seconds(col: Column | str) -> Column:
@@ -72,4 +72,4 @@ def hour_start(col: Column | str) -> Column:
     """Truncate a wall-clock (NTZ) time to the hour, keeping it wall-clock (NTZ)."""
     micros = micros_since_epoch(col)
     hour = F.lit(3600 * MICROS_PER_SECOND)
-    return F.timestampadd("MICROSECOND", micros - F.pmod(micros, hour), F.expr(EPOCH_NTZ))
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, hour), F.expr(EPOCH_NTZ))
