@@ -56,7 +56,7 @@ def ingest_batch(
     if events is not None:
         out = sub.to_raw_events(stored, keep=("ingested_at",))
         records = keyed_records(out, "tweetId", "value", "ingested_at", start_offset=start)
-        events.append(records)
+        events.publish(records, batch)
     return stored.select(
         F.col("request_seq").alias("seq"),
         "id",

@@ -203,7 +203,7 @@ def republish_unscored_events(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     events = to_raw_events(unscored, keep=("ingested_at",))
     topic = FileTopic(spark, f"{new_run_dir(spark, 'republish')}/raw_events")
-    topic.append(keyed_records(events, "tweetId", "value", "ingested_at"))
+    topic.publish(keyed_records(events, "tweetId", "value", "ingested_at"), "republish-0")
     return events.select("tweetId", "text", "timestamp", "value")
 
 
