@@ -16,13 +16,8 @@ from pyspark.sql.window import Window
 
 from polarity import functions as pf
 from polarity.operators import corpus, features, metrics
-from polarity.operators.model import (
-    SentimentModel,
-    TrainConfig,
-    encode_labels,
-    label_counts,
-    train,
-)
+from polarity.operators import model as mdl
+from polarity.operators.model import SentimentModel, TrainConfig, label_counts, train
 from polarity.operators.sketches import frequent_terms
 from polarity.operators.topk import top_k_per_group
 from polarity.sources.scratch import new_run_dir
@@ -87,7 +82,7 @@ def hold_out_predictions(spark: SparkSession, tables_dir: str, encoded_only: boo
     model = trained_model(spark, tables_dir)
     valid = prepared_split(spark, tables_dir, "valid")
     if encoded_only:
-        valid = encode_labels(valid, model.labels)
+        valid = mdl.encode_labels(valid, model.labels)
     return model.predict(valid)
 
 
@@ -305,11 +300,11 @@ def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_counts(prepared_split(spark, tables_dir, "train"))
 
 
-def encode_hold_out_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def encode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out rows with their training label index; unseen labels dropped."""
     labels = [r["label"] for r in label_index(spark, tables_dir).orderBy("label_idx").collect()]
     valid = prepared_split(spark, tables_dir, "valid")
-    return encode_labels(valid, labels).select("id", "target", "label_idx")
+    return mdl.encode_labels(valid, labels).select("id", "target", "label_idx")
 
 
 def classifier_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,7 +386,7 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "model") + "/sentiment_model"
     trained_model(spark, tables_dir).save(path)
     loaded = SentimentModel.load(path)
-    valid = encode_labels(prepared_split(spark, tables_dir, "valid"), loaded.labels)
+    valid = mdl.encode_labels(prepared_split(spark, tables_dir, "valid"), loaded.labels)
     return _evaluation_row(loaded.predict(valid))
 
 
@@ -432,7 +427,7 @@ def misclassified_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out rows the model gets wrong, with the original text."""
     model = trained_model(spark, tables_dir)
     raw = read_table(spark, tables_dir, "labeled_valid")
-    valid = encode_labels(corpus.prepare_corpus(raw, keep=("id", "entity", "text")), model.labels)
+    valid = mdl.encode_labels(corpus.prepare_corpus(raw, keep=("id", "entity", "text")), model.labels)
     preds = model.predict(valid)
     return preds.filter(F.col("predicted_label") != F.col("target")).select(
         "id", "entity", "text", "target", "predicted_label", "score"
