@@ -24,13 +24,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of ``tables_dir`` with its declared schema.
 
     An explicit schema skips inference and lets Catalyst prune columns and push
-    filters into the scan.
+    filters into the scan. A table stored as fewer splits than the cluster has
+    cores is spread over all of them (see ``spread``).
     """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    return spread(reader.parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over all cores when it has fewer partitions.
+
+    The jobs are CPU-bound per row (regexes, JSON, tokenising, scoring), so a
+    small table stored as one split would otherwise run on one core. Large
+    inputs already scan into many splits and are returned unchanged, without
+    a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_labeled_csv(
