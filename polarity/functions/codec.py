@@ -37,11 +37,15 @@ def payload_text(value: Column | str) -> Column:
     return as_col(value).cast("string")
 
 
+# An object spans the whole text: nothing but whitespace may follow its brace.
+OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*\z"
+
+
 def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as a JSON object; false for arrays, scalars,
-    ``null``, empty or malformed text; null when the text is null."""
+    """True when the text parses as one JSON object; false for arrays, scalars,
+    ``null``, empty, malformed or trailing text; null when the text is null."""
     t = as_col(text)
-    return F.when(t.isNotNull(), F.json_object_keys(t).isNotNull())
+    return F.when(t.isNotNull(), F.json_object_keys(t).isNotNull() & t.rlike(OBJECT_SHAPE))
 
 
 def decode_raw_event(text: Column | str) -> Column:

@@ -26,7 +26,8 @@ def decode_results(records: DataFrame) -> DataFrame:
     decoded = records.withColumn("value_text", text).withColumn(
         "is_object", F.coalesce(is_json_object("value_text"), F.lit(False))
     )
-    d = decode_result_event("value_text")
+    # Only a payload that is exactly one JSON object is decoded.
+    d = F.when(F.col("is_object"), decode_result_event("value_text"))
     return decoded.withColumn("_d", d).select(
         *records.columns,
         "value_text",

@@ -22,6 +22,7 @@ RAW_CASES = [
     ("", (None, None, None), False),
     ("[1,2,3]", (None, None, None), False),
     ("null", (None, None, None), False),
+    ('{"tweetId":"1"} xx', (None, None, None), False),
     (None, (None, None, None), False),
 ]
 
