@@ -443,3 +443,30 @@ def hold_out_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFram
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
     )
+
+
+CONFIDENCE_BANDS = 10
+
+
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out accuracy per band of the model's confidence (0.0-0.1, ..., 0.9-1.0).
+
+    A calibrated score means the rows of a band are right about as often as
+    their mean score says, so the stored score can be read as a probability.
+    """
+    preds = hold_out_predictions(spark, tables_dir)
+    band = F.least(F.floor(F.col("score") * CONFIDENCE_BANDS), F.lit(CONFIDENCE_BANDS - 1))
+    right = F.col("target") == F.col("predicted_label")
+    per_band = preds.groupBy(band.cast("int").alias("band")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(right, F.lit(1))).alias("n_correct"),
+        F.avg("score").alias("avg_score"),
+    )
+    return per_band.select(
+        (F.col("band") / F.lit(CONFIDENCE_BANDS)).alias("band_start"),
+        ((F.col("band") + 1) / F.lit(CONFIDENCE_BANDS)).alias("band_end"),
+        "n_rows",
+        "n_correct",
+        (F.col("n_correct") / F.col("n_rows")).alias("accuracy"),
+        "avg_score",
+    )

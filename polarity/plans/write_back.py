@@ -279,3 +279,19 @@ def hot_id_result_history(spark: SparkSession, tables_dir: str, message_id: int
         "position",
         (F.col("position") == F.lit(last)).alias("is_final"),
     )
+
+
+def result_coverage_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingestion day: stored messages, those with a valid result on the
+    result topic, and those holding a result after the merge; a falling share
+    points at lost events or a stalled scorer."""
+    messages = read_table(spark, tables_dir, "messages")
+    with_result = _valid(spark, tables_dir).select("id").distinct().withColumn("has_result", F.lit(True))
+    merged = res.apply_results(messages, res.latest_results(_valid(spark, tables_dir)))
+    flagged = merged.join(with_result, "id", "left")
+    per_day = flagged.groupBy(F.to_date("ingested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count("has_result").alias("n_with_result"),
+        F.count("processed_data").alias("n_scored"),
+    )
+    return per_day.withColumn("coverage", F.col("n_with_result") / F.col("n_messages"))

@@ -134,3 +134,13 @@ def test_end_to_end_and_backfill(spark, tables_tiny):
     assert filled.count() == messages.count()
     left = filled.filter(F.col("processed_data").isNull() & F.col("raw_data.text").isNotNull()).count()
     assert left == 0
+
+
+def test_score_calibration_bands(spark, tables_small):
+    bands = training.score_calibration(spark, tables_small).collect()
+    n = training.eval_accuracy(spark, tables_small).first()
+    assert sum(r["n_rows"] for r in bands) == n["n"]
+    assert sum(r["n_correct"] for r in bands) == n["n_correct"]
+    for r in bands:
+        assert r["band_start"] <= r["avg_score"] <= r["band_end"]
+        assert 0 <= r["accuracy"] <= 1
