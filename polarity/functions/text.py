@@ -109,6 +109,43 @@ def clean_text_steps(col: Column | str) -> dict[str, Column]:
     }
 
 
+def tokens_sql(col_sql: str) -> str:
+    """SQL splitting ``col_sql`` like MLlib's tokenizer, but null-safe.
+
+    Lower-cases and splits at every single whitespace character; a leading
+    empty token stays and trailing ones go, so ``''`` gives ``['']``, ``' '``
+    gives ``[]`` and ``' a b '`` gives ``['', 'a', 'b']``. Null gives null
+    instead of failing, so the optimizer may evaluate it on any row.
+    """
+    c = col_sql
+    # Backslashes are doubled: Spark's SQL parser unescapes string literals.
+    return (
+        f"CASE WHEN {c} = '' THEN array('') "
+        rf"WHEN {c} RLIKE '^\\s+\\z' THEN CAST(array() AS ARRAY<STRING>) "
+        rf"ELSE split(regexp_replace(lower({c}), '\\s+\\z', ''), '\\s') END"
+    )
+
+
+def without_stop_words_sql(tokens_sql_expr: str, words: tuple[str, ...] | list[str] | None = None) -> str:
+    """SQL keeping, in order, the tokens that are not stop words (compared
+    ignoring case); empty tokens stay. Null gives null."""
+    words = ENGLISH_STOP_WORDS if words is None else tuple(words)
+    listed = ", ".join('"' + w.lower().replace("\\", "\\\\").replace('"', '\\"') + '"' for w in words)
+    if not listed:
+        return tokens_sql_expr
+    return f"filter({tokens_sql_expr}, w -> NOT (lower(w) IN ({listed})))"
+
+
+def tokenize(col: str) -> Column:
+    """Token array of the text column ``col`` (see ``tokens_sql``)."""
+    return F.expr(tokens_sql(f"`{col}`"))
+
+
+def remove_stop_words(tokens_col: str, words: tuple[str, ...] | list[str] | None = None) -> Column:
+    """Token array of ``tokens_col`` without stop words (default: Spark's English list)."""
+    return F.expr(without_stop_words_sql(f"`{tokens_col}`", words))
+
+
 def is_blank(col: Column | str) -> Column:
     """True when the text is empty or only Java whitespace (U+00A0 is not blank)."""
     return as_col(col).rlike(BLANK_TEXT_PATTERN)

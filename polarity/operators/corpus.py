@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover, Tokenizer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarity.functions import clean_text, merge_labels
+from polarity.functions.text import remove_stop_words as stop_words_column
+from polarity.functions.text import tokenize as tokens_column
+from polarity.functions.text import tokens_sql, without_stop_words_sql
 
 
 def drop_incomplete(df: DataFrame, text_col: str = "text", label_col: str = "sentiment") -> DataFrame:
@@ -35,26 +38,37 @@ def prepare_corpus(
     )
 
 
-def tokenizer(input_col: str = "cleaned_text", output_col: str = "tokens") -> Tokenizer:
-    """MLlib's tokenizer: lower-cases and splits at every single whitespace
-    character; a leading empty token stays, trailing empty tokens go."""
-    return Tokenizer(inputCol=input_col, outputCol=output_col)
-
-
-def stop_words_remover(
-    input_col: str = "tokens", output_col: str = "filtered", words: list[str] | None = None
-) -> StopWordsRemover:
-    """MLlib's stop-word filter: Spark's default English list unless ``words``
-    is given, compared ignoring case; order, repeats and ``''`` are kept."""
-    remover = StopWordsRemover(inputCol=input_col, outputCol=output_col)
-    if words is not None:
-        remover.setStopWords(list(words))
-    return remover
+def text_stage(
+    input_col: str = "cleaned_text",
+    tokens_col: str = "tokens",
+    filtered_col: str = "filtered",
+    words: list[str] | None = None,
+    empty_for_null: bool = True,
+) -> SQLTransformer:
+    """One pipeline stage adding the token array and the stop-word-free array.
+
+    It splits exactly like MLlib's ``Tokenizer`` and filters like its
+    ``StopWordsRemover`` (Spark's English list unless ``words`` is given,
+    ignoring case, keeping order, repeats and ``''``), but with built-in SQL
+    expressions that return null for null, so the optimizer may evaluate them
+    on any row without failing. With ``empty_for_null`` a null text gives an
+    empty filtered array, because the MLlib stages after this one fail on
+    null; jobs drop null texts before scoring, so no result depends on it.
+    """
+    tokens = tokens_sql(f"`{input_col}`")
+    filtered = without_stop_words_sql(f"`{tokens_col}`", words)
+    if empty_for_null:
+        filtered = f"coalesce({filtered}, CAST(array() AS ARRAY<STRING>))"
+    statement = (
+        f"SELECT *, {filtered} AS `{filtered_col}` "
+        f"FROM (SELECT *, {tokens} AS `{tokens_col}` FROM __THIS__)"
+    )
+    return SQLTransformer(statement=statement)
 
 
 def tokenize(df: DataFrame, input_col: str = "cleaned_text", output_col: str = "tokens") -> DataFrame:
-    """Add the token array of ``input_col`` (which must not be null)."""
-    return tokenizer(input_col, output_col).transform(df)
+    """Add the token array of ``input_col``."""
+    return df.withColumn(output_col, tokens_column(input_col))
 
 
 def remove_stop_words(
@@ -64,7 +78,7 @@ def remove_stop_words(
     words: list[str] | None = None,
 ) -> DataFrame:
     """Add the token array of ``input_col`` without stop words."""
-    return stop_words_remover(input_col, output_col, words).transform(df)
+    return df.withColumn(output_col, stop_words_column(input_col, words))
 
 
 def filtered_tokens(

@@ -2,8 +2,8 @@
 
 The fitted model is one MLlib ``PipelineModel``:
 
-    Tokenizer -> StopWordsRemover -> CountVectorizerModel -> ElementwiseProduct(idf)
-              -> LogisticRegressionModel -> IndexToString
+    tokens and stop words (SQL) -> CountVectorizerModel -> ElementwiseProduct(idf)
+        -> LogisticRegressionModel -> IndexToString
 
 The vocabulary, document frequencies and label order come from DataFrame
 aggregations (one pass each, partial aggregation before every shuffle), so the
@@ -32,7 +32,7 @@ from pyspark.sql.window import Window
 from pyspark.storagelevel import StorageLevel
 
 from polarity.functions import clean_text
-from polarity.operators.corpus import filtered_tokens, stop_words_remover, tokenizer
+from polarity.operators.corpus import filtered_tokens, text_stage
 from polarity.operators.features import (
     DEFAULT_MIN_DF,
     DEFAULT_VOCAB_SIZE,
@@ -97,15 +97,15 @@ class SentimentModel:
 
     @property
     def vocabulary(self) -> list[str]:
-        return list(self.pipeline.stages[2].vocabulary)
+        return list(self.pipeline.stages[1].vocabulary)
 
     @property
     def idf(self) -> list[float]:
-        return list(self.pipeline.stages[3].getScalingVec().toArray())
+        return list(self.pipeline.stages[2].getScalingVec().toArray())
 
     @property
     def classifier(self):
-        return self.pipeline.stages[4]
+        return self.pipeline.stages[3]
 
     def predict(self, prepared: DataFrame, text_col: str = "cleaned_text") -> DataFrame:
         """Add ``probabilities`` (class order), ``predicted_label`` and ``score``,
@@ -138,21 +138,21 @@ def predict(pipeline: PipelineModel, prepared: DataFrame, text_col: str = "clean
 def train(train_prepared: DataFrame, config: TrainConfig | None = None) -> SentimentModel:
     """Fit the model on prepared training rows (``target``, ``cleaned_text``).
 
-    Passes over the data: one for the label counts, one for the term statistics
-    and the logistic-regression iterations over the persisted token arrays.
+    The token arrays are computed once and persisted; the label counts, the
+    term statistics and the logistic-regression iterations all read them.
     """
     config = config or TrainConfig()
-    labels, n_train = fit_labels(train_prepared)
-    if not labels:
-        raise ValueError("the training split has no complete rows")
     words = list(config.stop_words) if config.stop_words is not None else None
     docs = filtered_tokens(train_prepared.select("target", "cleaned_text"), words=words)
     docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        labels, n_train = fit_labels(docs)
+        if not labels:
+            raise ValueError("the training split has no complete rows")
         vocab = fit_vocabulary(docs, n_train, "filtered", config.vocab_size, config.min_df)
         stages = feature_stages(vocab, config)
         features = docs
-        for stage in stages[2:]:
+        for stage in stages[1:]:
             features = stage.transform(features)
         features = label_indexer(labels).transform(features)
         lr = LogisticRegression(
@@ -174,8 +174,7 @@ def feature_stages(vocab: Vocabulary, config: TrainConfig) -> list:
     """Tokenizer, stop words, counts over the vocabulary and IDF weighting."""
     words = list(config.stop_words) if config.stop_words is not None else None
     return [
-        tokenizer("cleaned_text", "tokens"),
-        stop_words_remover("tokens", "filtered", words),
+        text_stage("cleaned_text", "tokens", "filtered", words),
         CountVectorizerModel.from_vocabulary(vocab.terms, inputCol="filtered", outputCol="tf"),
         ElementwiseProduct(
             scalingVec=Vectors.dense(vocab.idf), inputCol="tf", outputCol="features"

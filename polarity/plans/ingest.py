@@ -42,7 +42,7 @@ def ingest_batch(
     request delivered twice is stored once even across batches.
     """
     reqs = sub.distinct_requests(requests)
-    reqs = reqs.join(store.stored_seqs(excluding=batch), "seq", "left_anti")
+    reqs = reqs.join(store.already_stored(reqs, excluding=batch), "seq", "left_anti")
     validated = sub.validate_requests(reqs)
     accepted, rejected = sub.split_requests(validated)
     store.quarantine(rejected.select(*schemas.POST_REQUEST.fieldNames(), "reason"), REJECTS, batch)

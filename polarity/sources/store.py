@@ -3,6 +3,7 @@
 Layout under the store path::
 
     messages/part=<batch>/     stored messages written by one batch
+    id_marks/part=<batch>/     one row per batch: its largest id and row count
     results/batch=<batch>/     the last result per id seen by one batch
     quarantine/<kind>/batch=<batch>/   rows set aside with a reason
 
@@ -60,6 +61,10 @@ class MessageStore:
     def results_path(self) -> str:
         return f"{self.path}/results"
 
+    @property
+    def id_marks_path(self) -> str:
+        return f"{self.path}/id_marks"
+
     def quarantine_path(self, kind: str) -> str:
         return f"{self.path}/quarantine/{kind}"
 
@@ -79,9 +84,15 @@ class MessageStore:
         self.append(messages.withColumn("request_seq", F.lit(None).cast("bigint")), SNAPSHOT)
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Write ``batch``'s messages, replacing whatever that batch wrote before."""
+        """Write ``batch``'s messages, replacing whatever that batch wrote before,
+        then record the batch's largest id so later batches need not scan the
+        store for it."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_MESSAGE.fields]
-        rows.select(*cols).write.mode("overwrite").parquet(f"{self.messages_path}/part={batch}")
+        target = f"{self.messages_path}/part={batch}"
+        rows.select(*cols).write.mode("overwrite").parquet(target)
+        written = self.spark.read.schema(STORED_MESSAGE).parquet(target)
+        marks = written.agg(F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n_rows"))
+        marks.coalesce(1).write.mode("overwrite").parquet(f"{self.id_marks_path}/part={batch}")
 
     def add_results(self, latest: DataFrame, batch: str) -> None:
         """Write ``batch``'s last result per id, replacing that batch's earlier write."""
@@ -109,11 +120,17 @@ class MessageStore:
         return self._read(self.quarantine_path(kind), full)
 
     def max_id(self, excluding: str | None = None) -> int:
-        """Largest stored id, not counting batch ``excluding`` (0 when empty)."""
-        rows = self.stored_rows()
+        """Largest stored id, not counting batch ``excluding`` (0 when empty).
+
+        Read from the per-batch marks: one small row per batch, not the store.
+        """
+        schema = StructType(
+            [StructField("max_id", LongType()), StructField("n_rows", LongType()), StructField("part", StringType())]
+        )
+        marks = self._read(self.id_marks_path, schema)
         if excluding is not None:
-            rows = rows.filter(F.col("part") != F.lit(excluding))
-        value = rows.agg(F.max("id")).collect()[0][0]
+            marks = marks.filter(F.col("part") != F.lit(excluding))
+        value = marks.agg(F.max("max_id")).collect()[0][0]
         return int(value) if value is not None else 0
 
     def stored_seqs(self, excluding: str | None = None) -> DataFrame:
@@ -123,6 +140,14 @@ class MessageStore:
             rows = rows.filter(F.col("part") != F.lit(excluding))
         return rows.select(F.col("request_seq").alias("seq"))
 
+    def already_stored(self, requests: DataFrame, excluding: str | None = None) -> DataFrame:
+        """The ``seq`` values of ``requests`` that another batch already stored.
+
+        The stored side is only semi-joined with the batch's keys, so the
+        result holds at most one row per request of the batch.
+        """
+        return self.stored_seqs(excluding).join(requests.select("seq"), "seq", "left_semi")
+
     def latest_results(self) -> DataFrame:
         """The winning result per id over all batches: greatest record order."""
         log = self.result_log()

@@ -103,3 +103,27 @@ def test_case_does_not_matter(spark, text):
     df = spark.createDataFrame([(text,)], "text string")
     row = df.select(clean_text("text").alias("a"), clean_text(F.lower("text")).alias("b")).first()
     assert row["a"] == row["b"]
+
+
+PIECES = [" ", "\t", "\n", "\u000b", "\f", "\r", "a", "b", "s", "A", "'", "İ", "don't", "the", "Not"]
+WHITESPACE_HEAVY = st.lists(st.sampled_from(PIECES), max_size=12).map("".join)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(WHITESPACE_HEAVY, min_size=1, max_size=25))
+def test_tokens_match_mllib_stages(spark, texts):
+    from pyspark.ml.feature import Tokenizer
+
+    df = spark.createDataFrame([(t,) for t in texts], "cleaned_text string")
+    mllib = StopWordsRemover(inputCol="ml_tokens", outputCol="ml_filtered").transform(
+        Tokenizer(inputCol="cleaned_text", outputCol="ml_tokens").transform(df)
+    )
+    for r in filtered_tokens(mllib).collect():
+        assert r["tokens"] == r["ml_tokens"], r["cleaned_text"]
+        assert r["filtered"] == r["ml_filtered"], r["cleaned_text"]
+
+
+def test_tokens_are_null_safe(spark):
+    df = spark.createDataFrame([(None,)], "cleaned_text string")
+    row = filtered_tokens(df).first()
+    assert row["tokens"] is None and row["filtered"] is None
