@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from polarity.sources.scratch import checkpoint_root
+
 DEFAULT_MIN_DF = 5
 DEFAULT_VOCAB_SIZE = 5000
 
@@ -119,9 +121,22 @@ def term_frequency_rows(
     docs: DataFrame, vocabulary: DataFrame, doc_cols: list[str], tokens_col: str = "filtered"
 ) -> DataFrame:
     """Sparse ``*doc_cols, term, count`` rows over the vocabulary; unknown terms
-    are ignored. ``vocabulary`` holds at most ``vocab_size`` rows, so it is
-    broadcast and filters tokens before the per-document count."""
-    known = docs.select(*doc_cols, F.explode(tokens_col).alias("term")).join(
+    are ignored; ``docs`` holds one row per document.
+
+    Each document gets a compact key first (checkpointed, so the key is
+    stable), counting runs on (key, term), and the document columns are joined
+    back once per output row. Counting on the document columns themselves
+    would hash a long text once per token, quadratic in its length.
+    ``vocabulary`` holds at most ``vocab_size`` rows, so it is broadcast.
+    """
+    checkpoint_root(docs.sparkSession)
+    keyed = (
+        docs.select(*doc_cols, tokens_col)
+        .withColumn("_doc", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    known = keyed.select("_doc", F.explode(tokens_col).alias("term")).join(
         F.broadcast(vocabulary.select("term")), "term", "left_semi"
     )
-    return known.groupBy(*doc_cols, "term").agg(F.count(F.lit(1)).alias("count"))
+    counts = known.groupBy("_doc", "term").agg(F.count(F.lit(1)).alias("count"))
+    return counts.join(keyed.select("_doc", *doc_cols), "_doc").select(*doc_cols, "term", "count")
