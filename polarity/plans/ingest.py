@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from polarity import schemas
 from polarity.functions import epoch_seconds
@@ -43,14 +44,19 @@ def ingest_batch(
     """
     reqs = sub.distinct_requests(requests)
     reqs = reqs.join(store.already_stored(reqs, excluding=batch), "seq", "left_anti")
-    validated = sub.validate_requests(reqs)
-    accepted, rejected = sub.split_requests(validated)
-    store.quarantine(rejected.select(*schemas.POST_REQUEST.fieldNames(), "reason"), REJECTS, batch)
-
-    start = store.max_id(excluding=batch)
-    numbered = sub.assign_ids(accepted, REQUEST_ORDER, start)
-    messages = sub.to_messages(numbered, keep=("id",))
-    store.append(messages.withColumn("request_seq", F.col("seq")), batch)
+    # The validated batch feeds the quarantine and the numbering; compute it once.
+    validated = sub.validate_requests(reqs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted, rejected = sub.split_requests(validated)
+        store.quarantine(
+            rejected.select(*schemas.POST_REQUEST.fieldNames(), "reason"), REJECTS, batch
+        )
+        start = store.max_id(excluding=batch)
+        numbered = sub.assign_ids(accepted, REQUEST_ORDER, start)
+        messages = sub.to_messages(numbered, keep=("id",))
+        store.append(messages.withColumn("request_seq", F.col("seq")), batch)
+    finally:
+        validated.unpersist()
 
     stored = store.stored_rows().filter(F.col("part") == F.lit(batch))
     if events is not None:

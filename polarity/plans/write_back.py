@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from polarity import functions as pf
 from polarity import schemas
@@ -36,23 +37,30 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_back_batch(records: DataFrame, store: MessageStore, batch: str) -> None:
-    """Apply one batch of result records to ``store`` (update only)."""
-    classified = res.classify_results(records)
-    store.quarantine(
-        classified.filter(F.col("reason").isNotNull()).select(
-            *schemas.RECORD_ORDER, "reason", "value_text"
-        ),
-        INVALID,
-        batch,
-    )
-    valid = classified.filter(F.col("reason").isNull())
-    stored_ids = store.stored_rows().select("id")
-    store.quarantine(
-        res.orphan_results(valid, stored_ids).select(*schemas.RECORD_ORDER, "tweetId", "id"),
-        ORPHANS,
-        batch,
-    )
-    store.add_results(res.latest_results(valid), batch)
+    """Apply one batch of result records to ``store`` (update only).
+
+    The classified batch feeds three outputs, so it is persisted for the
+    duration of the batch.
+    """
+    classified = res.classify_results(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.quarantine(
+            classified.filter(F.col("reason").isNotNull()).select(
+                *schemas.RECORD_ORDER, "reason", "value_text"
+            ),
+            INVALID,
+            batch,
+        )
+        valid = classified.filter(F.col("reason").isNull())
+        stored_ids = store.stored_rows().select("id")
+        store.quarantine(
+            res.orphan_results(valid, stored_ids).select(*schemas.RECORD_ORDER, "tweetId", "id"),
+            ORPHANS,
+            batch,
+        )
+        store.add_results(res.latest_results(valid), batch)
+    finally:
+        classified.unpersist()
 
 
 def write_back_results(spark: SparkSession, tables_dir: str) -> DataFrame:
