@@ -4,6 +4,7 @@ Layout under the store path::
 
     messages/part=<batch>/     stored messages written by one batch
     id_marks/part=<batch>/     one row per batch: its largest id and row count
+    result_compactions/compaction=<name>/   the result batches a compaction folds in
     results/batch=<batch>/     the last result per id seen by one batch
     quarantine/<kind>/batch=<batch>/   rows set aside with a reason
 
@@ -12,7 +13,9 @@ replayed micro-batch rewrites identical rows instead of adding them twice. The
 current state of a message is read as its stored row with the latest result
 over all batches applied (merge on read): a later result wins no matter which
 batch brought it, and a result that arrived before its message attaches once
-the message is stored.
+the message is stored. ``compact_results`` folds the result log into one
+batch and records the batches it covers; readers then skip those folders by
+partition pruning, so reads stay bounded while nothing is deleted.
 """
 
 from __future__ import annotations
@@ -148,9 +151,47 @@ class MessageStore:
         """
         return self.stored_seqs(excluding).join(requests.select("seq"), "seq", "left_semi")
 
+    @property
+    def compactions_path(self) -> str:
+        return f"{self.path}/result_compactions"
+
+    def _covered_batches(self) -> list[str]:
+        """Result batches folded into the newest compaction (none without one)."""
+        schema = StructType(
+            [StructField("covered", StringType()), StructField("compaction", StringType())]
+        )
+        manifest = self._read(self.compactions_path, schema)
+        newest = manifest.agg(F.max("compaction")).collect()[0][0]
+        if newest is None:
+            return []
+        # Metadata only: one name per result batch.
+        rows = manifest.filter(F.col("compaction") == F.lit(newest)).select("covered").collect()
+        return [r["covered"] for r in rows]
+
+    def compact_results(self) -> str:
+        """Fold every current result batch into one new batch and record which
+        batches it covers. Returns the new batch's name."""
+        # Metadata only: the names of the batch folders, earlier compactions included.
+        covered = sorted(r["batch"] for r in self.result_log().select("batch").distinct().collect())
+        schema = StructType([StructField("compaction", StringType())])
+        existing = self._read(self.compactions_path, schema).select("compaction").distinct().count()
+        name = f"compacted-{existing + 1:06d}"
+        latest = self.latest_results().checkpoint(eager=True)
+        self.add_results(latest, name)
+        manifest = self.spark.createDataFrame([(b,) for b in covered], "covered string")
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.compactions_path}/compaction={name}")
+        return name
+
     def latest_results(self) -> DataFrame:
-        """The winning result per id over all batches: greatest record order."""
+        """The winning result per id over all batches: greatest record order.
+
+        Batches folded into the newest compaction are skipped (partition
+        pruning on the batch folder); the compacted batch stands in for them.
+        """
         log = self.result_log()
+        covered = self._covered_batches()
+        if covered:
+            log = log.filter(~F.col("batch").isin(covered))
         order = F.struct(*[F.col(c) for c in schemas.RECORD_ORDER])
         last = F.max_by(F.struct("sentiment", "score", *schemas.RECORD_ORDER), order)
         return log.groupBy("id").agg(last.alias("_l")).select("id", "_l.*")

@@ -99,3 +99,29 @@ def test_write_back_creates_or_keeps_fields(spark):
     df = spark.createDataFrame([(None,), (("OLD", 0.1),)], "p struct<sentiment:string,score:double>")
     got = [r[0] for r in df.select(set_result("p", F.lit("NEW"), F.lit(0.5))).collect()]
     assert got == [("NEW", 0.5), ("NEW", 0.5)]
+
+
+def test_compaction_keeps_results_and_bounds_reads(spark, tmp_path):
+    store = MessageStore(spark, str(tmp_path / "store"))
+    store.seed(spark.createDataFrame([(i, (f"t{i}", "web"), None, T0) for i in range(1, 4)], schemas.MESSAGE))
+    batches = [
+        [(0, 1, 1, '{"tweetId":"1","sentiment":"Positive","score":0.9}')],
+        [(0, 2, 2, '{"tweetId":"1","sentiment":"Negative","score":0.8}'),
+         (0, 3, 3, '{"tweetId":"2","sentiment":"Neutral","score":0.7}')],
+    ]
+    for i, rows in enumerate(batches):
+        write_back_batch(_result_records(spark, rows), store, f"results-{i}")
+    before = sorted(tuple(r) for r in store.messages().collect())
+    name = store.compact_results()
+    assert sorted(tuple(r) for r in store.messages().collect()) == before
+    later = [(1, 4, 0, '{"tweetId":"2","sentiment":"Positive","score":0.6}'),
+             (1, 5, 9, '{"tweetId":"3","sentiment":"Negative","score":0.5}')]
+    write_back_batch(_result_records(spark, later), store, "results-2")
+    current = {r["id"]: r["processed_data"] for r in store.messages().collect()}
+    # The minute-0 result is older than the compacted minute-3 result for id 2.
+    assert current == {1: ("NEGATIVE", 0.8), 2: ("NEUTRAL", 0.7), 3: ("NEGATIVE", 0.5)}
+    assert name == "compacted-000001"
+    assert store._covered_batches() == ["results-0", "results-1"]
+    assert store.compact_results() == "compacted-000002"
+    assert store._covered_batches() == ["compacted-000001", "results-0", "results-1", "results-2"]
+    assert {r["id"]: r["processed_data"] for r in store.messages().collect()} == current
