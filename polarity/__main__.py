@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder with the input tables")
     parser.add_argument("output", nargs="?", help="output folder for the result (Parquet)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -48,7 +49,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.tables_dir or not args.output:
         parser.error("give a known job, the tables folder and an output folder")
-    spark = SparkSession.builder.appName(f"polarity-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"polarity-{args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     available[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.output)
     return 0
 
