@@ -19,7 +19,7 @@ from polarity.functions import epoch_seconds
 from polarity.operators import submissions as sub
 from polarity.sources.scratch import new_run_dir
 from polarity.sources.store import MessageStore
-from polarity.sources.tables import read_table
+from polarity.sources.tables import read_table, table_path
 from polarity.sources.topics import FileTopic, keyed_records
 
 REQUEST_ORDER = ["received_at", "seq"]
@@ -79,8 +79,7 @@ def ingest_batch(
 def ingest_post_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the submission log into a copy of the store and publish events."""
     run = new_run_dir(spark, "ingest")
-    store = MessageStore(spark, f"{run}/store")
-    store.seed(read_table(spark, tables_dir, "messages"))
+    store = MessageStore(spark, f"{run}/store", snapshot=table_path(tables_dir, "messages"))
     events = FileTopic(spark, f"{run}/raw_events")
     return ingest_batch(read_table(spark, tables_dir, "post_requests"), store, "ingest-0", events)
 
@@ -88,8 +87,7 @@ def ingest_post_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store after appending the accepted requests (run twice: idempotent)."""
     run = new_run_dir(spark, "append")
-    store = MessageStore(spark, f"{run}/store")
-    store.seed(read_table(spark, tables_dir, "messages"))
+    store = MessageStore(spark, f"{run}/store", snapshot=table_path(tables_dir, "messages"))
     requests = read_table(spark, tables_dir, "post_requests")
     ingest_batch(requests, store, "ingest-0")
     ingest_batch(requests, store, "ingest-0")

@@ -20,7 +20,7 @@ from polarity.operators import results as res
 from polarity.operators.submissions import assign_ids, to_raw_events
 from polarity.sources.scratch import new_run_dir
 from polarity.sources.store import MessageStore
-from polarity.sources.tables import read_table
+from polarity.sources.tables import read_table, table_path
 from polarity.sources.topics import FileTopic, keyed_records
 
 INVALID = "invalid_results"
@@ -65,8 +65,8 @@ def write_back_batch(records: DataFrame, store: MessageStore, batch: str) -> Non
 
 def write_back_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store after merging every result, last result per message winning."""
-    store = MessageStore(spark, f"{new_run_dir(spark, 'write-back')}/store")
-    store.seed(read_table(spark, tables_dir, "messages"))
+    run = new_run_dir(spark, "write-back")
+    store = MessageStore(spark, f"{run}/store", snapshot=table_path(tables_dir, "messages"))
     write_back_batch(_records(spark, tables_dir), store, "results-0")
     return store.messages()
 

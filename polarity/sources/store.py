@@ -48,11 +48,16 @@ def batch_name(prefix: str, batch_id: int) -> str:
 
 
 class MessageStore:
-    """Append-only message store at ``path`` (any Hadoop file system URI)."""
+    """Append-only message store at ``path`` (any Hadoop file system URI).
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``snapshot`` names an existing table of stored messages that the store
+    reads in place, as its first batch, instead of copying it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, snapshot: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.snapshot = snapshot
 
     # -------------------------------------------------------------- paths
 
@@ -108,10 +113,21 @@ class MessageStore:
 
     # -------------------------------------------------------------- reads
 
+    def _snapshot_rows(self) -> DataFrame:
+        snap = self.spark.read.schema(schemas.MESSAGE).parquet(self.snapshot)
+        return snap.select(
+            *schemas.MESSAGE_COLUMNS,
+            F.lit(None).cast("bigint").alias("request_seq"),
+            F.lit(SNAPSHOT).alias("part"),
+        )
+
     def stored_rows(self) -> DataFrame:
         """Every stored message row with its ``part`` (batch) column."""
         schema = StructType([*STORED_MESSAGE.fields, StructField("part", StringType())])
-        return self._read(self.messages_path, schema)
+        written = self._read(self.messages_path, schema)
+        if self.snapshot is None:
+            return written
+        return self._snapshot_rows().unionByName(written)
 
     def result_log(self) -> DataFrame:
         schema = StructType([*RESULT_LOG.fields, StructField("batch", StringType())])
@@ -131,6 +147,13 @@ class MessageStore:
             [StructField("max_id", LongType()), StructField("n_rows", LongType()), StructField("part", StringType())]
         )
         marks = self._read(self.id_marks_path, schema)
+        if self.snapshot is not None and marks.filter(F.col("part") == F.lit(SNAPSHOT)).isEmpty():
+            # The snapshot's largest id is computed once and kept as its mark.
+            snap = self._snapshot_rows().agg(
+                F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n_rows")
+            )
+            snap.coalesce(1).write.mode("overwrite").parquet(f"{self.id_marks_path}/part={SNAPSHOT}")
+            marks = self._read(self.id_marks_path, schema)
         if excluding is not None:
             marks = marks.filter(F.col("part") != F.lit(excluding))
         value = marks.agg(F.max("max_id")).collect()[0][0]
