@@ -124,15 +124,34 @@ class SentimentModel:
 INTERNAL_COLUMNS = ("tokens", "filtered", "tf", "features", "rawPrediction", "probability", "prediction")
 
 
+def class_probabilities(probability: str = "probability"):
+    """The probability vector as an array, one value per class in index order."""
+    return vector_to_array(F.col(probability))
+
+
+def confidence(probabilities: str = "probabilities", prediction: str = "prediction"):
+    """Probability of the predicted class (index is 0-based): between 1/K and 1,
+    a confidence rather than a signed polarity."""
+    return F.element_at(F.col(probabilities), F.col(prediction).cast("int") + 1)
+
+
+def decode_labels(
+    df: DataFrame, labels: list[str], input_col: str = "prediction", output_col: str = "predicted_label"
+) -> DataFrame:
+    """Class index back to its label name."""
+    return IndexToString(inputCol=input_col, outputCol=output_col, labels=labels).transform(df)
+
+
 def predict(pipeline: PipelineModel, prepared: DataFrame, text_col: str = "cleaned_text") -> DataFrame:
     """Apply a fitted pipeline; all intermediate columns are dropped again."""
     if text_col != "cleaned_text":
         prepared = prepared.withColumnRenamed(text_col, "cleaned_text")
     scored = pipeline.transform(prepared)
-    probs = vector_to_array(F.col("probability"))
-    return scored.withColumn("probabilities", probs).withColumn(
-        "score", F.element_at(F.col("probabilities"), F.col("prediction").cast("int") + 1)
-    ).drop(*INTERNAL_COLUMNS)
+    return (
+        scored.withColumn("probabilities", class_probabilities())
+        .withColumn("score", confidence())
+        .drop(*INTERNAL_COLUMNS)
+    )
 
 
 def train(train_prepared: DataFrame, config: TrainConfig | None = None) -> SentimentModel:
