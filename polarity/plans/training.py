@@ -470,3 +470,34 @@ def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("n_correct") / F.col("n_rows")).alias("accuracy"),
         "avg_score",
     )
+
+
+# Settings compared by retrain_comparison: the service's default, a smaller
+# vocabulary and a stronger L2 penalty.
+COMPARED_SETTINGS = (
+    ("default", TrainConfig()),
+    ("vocabulary_1000", TrainConfig(vocab_size=1000)),
+    ("l2_0.1", TrainConfig(reg_param=0.1)),
+)
+
+
+def retrain_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out accuracy and weighted F1 of the model under a few settings,
+    trained on the same split and scored on the same hold-out rows, to choose
+    the vocabulary size and regularisation."""
+    valid = prepared_split(spark, tables_dir, "valid")
+    rows = None
+    for name, config in COMPARED_SETTINGS:
+        model = trained_model(spark, tables_dir, config)
+        preds = model.predict(mdl.encode_labels(valid, model.labels))
+        row = _evaluation_row(preds).select(
+            F.lit(name).alias("setting"),
+            F.lit(config.vocab_size).alias("max_vocab_size"),
+            F.lit(len(model.vocabulary)).alias("vocab_size"),
+            F.lit(config.reg_param).alias("reg_param"),
+            "n_valid",
+            "accuracy",
+            "weighted_f1",
+        )
+        rows = row if rows is None else rows.unionByName(row)
+    return rows

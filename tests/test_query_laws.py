@@ -144,3 +144,12 @@ def test_score_calibration_bands(spark, tables_small):
     for r in bands:
         assert r["band_start"] <= r["avg_score"] <= r["band_end"]
         assert 0 <= r["accuracy"] <= 1
+
+
+def test_retrain_comparison(spark, tables_tiny):
+    rows = {r["setting"]: r for r in training.retrain_comparison(spark, tables_tiny).collect()}
+    assert set(rows) == {"default", "vocabulary_1000", "l2_0.1"}
+    default = training.train_sentiment_model(spark, tables_tiny).first()
+    assert rows["default"]["accuracy"] == pytest.approx(default["accuracy"])
+    assert rows["vocabulary_1000"]["vocab_size"] <= 1000
+    assert len({r["n_valid"] for r in rows.values()}) == 1
