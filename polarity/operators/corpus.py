@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from polarity.functions import clean_text, merge_labels
 from polarity.functions.text import remove_stop_words as stop_words_column

@@ -73,11 +73,6 @@ def idf_value(n_docs: int, doc_count: int) -> float:
     return math.log((n_docs + 1.0) / (doc_count + 1.0))
 
 
-def idf_column(n_docs, doc_count_col: str = "doc_count"):
-    """The same formula as a column, for ``n_docs`` documents."""
-    return F.log((F.lit(n_docs).cast("double") + 1.0) / (F.col(doc_count_col) + 1.0))
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """A fitted vocabulary: terms in feature order, their counts and IDF."""
