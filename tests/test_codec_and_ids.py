@@ -152,3 +152,23 @@ def test_encoded_results_omit_nulls_and_round_trip(spark):
     assert json.loads(values[2]) == {"tweetId": "2"}
     back = enc.select(F.from_json("v", RESULT_EVENT_SCHEMA).alias("d")).select("d.*").collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in df.collect()]
+
+
+def test_kafka_columns_map_to_records(spark):
+    from polarity.sources.topics import kafka_records
+
+    # A frame shaped like the Kafka source's output; the values are made up.
+    instant = dt.datetime(2026, 1, 5, 10, 0, 0, tzinfo=dt.timezone.utc)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        kafka = spark.createDataFrame(
+            [(bytearray(b"7"), bytearray(b'{"tweetId":"7"}'), "tweets.raw", 2, 41, instant, 0)],
+            "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+        )
+        row = kafka_records(kafka).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row["partition_id"], row["record_offset"]) == (2, 41)
+    assert row["published_at"] == dt.datetime(2026, 1, 5, 10, 0, 0)
+    assert decode_raw_records(kafka_records(kafka)).first()["tweetId"] == "7"
