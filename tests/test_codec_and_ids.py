@@ -163,7 +163,7 @@ def test_kafka_columns_map_to_records(spark):
     try:
         spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
         kafka = spark.createDataFrame(
-            [(bytearray(b"7"), bytearray(b'{"tweetId":"7"}'), "tweets.raw", 2, 41, instant, 0)],
+            [(bytearray(b"7"), bytearray(b'{"tweetId":"7"}'), "raw-events", 2, 41, instant, 0)],
             "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
         )
         row = kafka_records(kafka).first()
