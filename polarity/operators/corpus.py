@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from polarity.functions import clean_text, merge_labels
 from polarity.functions.text import remove_stop_words as stop_words_column
@@ -85,3 +86,16 @@ def filtered_tokens(
 ) -> DataFrame:
     """Add ``tokens`` and ``filtered`` (stop words removed) to prepared rows."""
     return remove_stop_words(tokenize(df, text_col, "tokens"), "tokens", "filtered", words)
+
+
+def explode_tokens(df: DataFrame, keep: list[str], array_col, alias: str = "term") -> DataFrame:
+    """One row per element of a token array, with the ``keep`` columns.
+
+    Written as ``explode_outer`` plus a null filter: for a plain ``explode``
+    Spark infers a non-empty-array filter and pushes it below the projection
+    that computes the array, which then computes the whole tokenising
+    expression twice per row. Token arrays hold no null elements, so only the
+    padding rows of empty arrays are dropped.
+    """
+    col = F.col(array_col) if isinstance(array_col, str) else array_col
+    return df.select(*keep, F.explode_outer(col).alias(alias)).filter(F.col(alias).isNotNull())

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from polarity.operators.corpus import explode_tokens
 from polarity.sources.scratch import checkpoint_root
 
 DEFAULT_MIN_DF = 5
@@ -31,7 +32,7 @@ def document_terms(docs: DataFrame, doc_cols: list[str], tokens_col: str = "filt
     map-side partial aggregation already collapses each document's repeats.
     """
     return (
-        docs.select(*doc_cols, F.explode(tokens_col).alias("term"))
+        explode_tokens(docs, doc_cols, tokens_col)
         .groupBy(*doc_cols, "term")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -54,7 +55,7 @@ def term_stats(docs: DataFrame, tokens_col: str = "filtered", min_df: int = DEFA
         ),
     )
     return (
-        docs.select(F.explode(marks).alias("m"))
+        explode_tokens(docs, [], marks, "m")
         .groupBy(F.col("m.term").alias("term"))
         .agg(F.sum("m.occ").cast("bigint").alias("total_count"), F.sum("m.doc").cast("bigint").alias("doc_count"))
         .filter(F.col("doc_count") >= F.lit(min_df))
@@ -130,7 +131,7 @@ def term_frequency_rows(
         .withColumn("_doc", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    known = keyed.select("_doc", F.explode(tokens_col).alias("term")).join(
+    known = explode_tokens(keyed, ["_doc"], tokens_col).join(
         F.broadcast(vocabulary.select("term")), "term", "left_semi"
     )
     counts = known.groupBy("_doc", "term").agg(F.count(F.lit(1)).alias("count"))

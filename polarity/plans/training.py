@@ -270,7 +270,7 @@ def top_terms_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most frequent non-empty terms of each prepared training label."""
     docs = training_docs(spark, tables_dir, "train")
     counts = (
-        docs.select("target", F.explode("filtered").alias("term"))
+        corpus.explode_tokens(docs, ["target"], "filtered")
         .filter(F.col("term") != F.lit(""))
         .groupBy("target", "term")
         .agg(F.count(F.lit(1)).alias("n_occurrences"))
