@@ -57,3 +57,13 @@ def test_flat_archive_reports_rows_without_text(spark):
     got = sorted((r["id"], r["tweet_text"], r["source"]) for r in archive.collect())
     assert got == [(1, "hello", "kafka"), (4, "", "api")]
     assert sorted(r["id"] for r in missing.collect()) == [2, 3]
+
+
+def test_spread_only_touches_narrow_inputs(spark):
+    from polarity.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread(wide) is wide
