@@ -77,7 +77,8 @@ class Model:
         best = np.full(len(texts), self.bias)
         if len(places):
             buckets, rows = subwords(distinct)
-            words = np.bincount(rows, self.weights[buckets]) / np.bincount(rows)
+            words = np.bincount(rows, self.weights[buckets], len(distinct))
+            words /= np.maximum(1, np.bincount(rows, minlength=len(distinct)))
             cuts, owner = passages(bounds)
             means = sums(words[places], cuts) / np.diff(cuts)
             best[np.unique(owner)] = -np.inf
@@ -101,7 +102,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 100, seed: int = 0) ->
         rate = (toxic.sum() + 1) / (len(toxic) + 2)
         return Model(np.zeros(BUCKETS), float(np.log(rate / (1 - rate))))
     buckets, rows = subwords(distinct)
-    sizes = np.bincount(rows, minlength=len(distinct))
+    sizes = np.maximum(1, np.bincount(rows, minlength=len(distinct)))
     cuts, owner = passages(bounds)
     toxic = toxic[full].astype(float)
     speed, bias = np.zeros_like(embeddings), 0.0

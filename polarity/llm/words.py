@@ -15,7 +15,7 @@ def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     A-Z become lower case; words are what lies between ASCII white space. A null text
     has no words.
     """
-    texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    texts = pc.ascii_lower(pc.fill_null(texts, ""))
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
     bounds = split.offsets.to_numpy()

@@ -28,10 +28,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The batches cut into smaller ones, which bounds what a Python task holds."""
+    """The batches cut into smaller ones, which bounds what a Python task holds.
+
+    They are copies: some Arrow functions on strings misread the offsets of a slice.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+            yield batch.take(pa.array(range(start, min(start + rows, batch.num_rows))))
 
 
 class Workspace:
