@@ -38,6 +38,20 @@ def groups(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[tuple[pa.Ta
         yield pa.Table.from_batches(held), whole
 
 
+def in_blocks(rows: DataFrame, key: str, node: str, size: int) -> DataFrame:
+    """Deal the rows of each ``key`` over pairs of blocks of about ``size / 2`` rows, so that
+    every two rows meet in one ``cell``. ``block`` is the row's own and ``other`` the one it
+    meets there."""
+    blocks = rows.groupBy(key).agg(F.ceil(2 * F.count("*") / size).alias("blocks"))
+    return (
+        rows.join(blocks, key)
+        .withColumn("block", F.pmod(F.xxhash64(node), "blocks"))
+        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        .withColumn("cell", F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other")))
+        .drop("blocks")
+    )
+
+
 def spanning_links(sure: np.ndarray, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows that are worth checking, from two symmetric tables of booleans: a
     spanning tree of each set of rows joined by ``sure`` pairs, and every ``likely`` pair

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarity.llm.links import components, groups, spanning_links
+from polarity.llm.links import components, groups, in_blocks, spanning_links
 from polarity.llm.words import distinct_words, hashes, mix
 from polarity.llm.workspace import Workspace, read, slices
 
@@ -137,21 +137,6 @@ def _compare(rows: DataFrame, similarity: float, most: int) -> DataFrame:
     return grouped.mapInArrow(compare, "path long, node long, other long, signature binary")
 
 
-def _blocks(rows: DataFrame) -> DataFrame:
-    """Spread nodes that stay large over pairs of blocks, so that all their documents meet."""
-    sizes = rows.groupBy("path").agg(F.ceil(2 * F.count("*") / NODE).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), "blocks")
-    return (
-        rows.join(sizes, "path")
-        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-        .select(
-            F.xxhash64("path", F.least(own, "other"), F.greatest(own, "other")).alias("path"),
-            "node",
-            "signature",
-        )
-    )
-
-
 def candidate_links(
     work: Workspace, nodes: DataFrame, similarity: float, recall: float
 ) -> DataFrame:
@@ -168,7 +153,10 @@ def candidate_links(
         if rows.isEmpty():
             break
         if level == LEVELS - 1:
-            rows = _blocks(rows)
+            # Nodes that stay large are near-copies of each other.
+            rows = in_blocks(rows, "path", "node", NODE).select(
+                F.col("cell").alias("path"), "node", "signature"
+            )
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
