@@ -18,6 +18,8 @@ def groups(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[tuple[pa.Ta
     held: list[pa.RecordBatch] = []
     key, rows, whole = None, 0, True
     for batch in batches:
+        if not batch.num_rows:
+            continue
         keys = batch.column(0).to_numpy()
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]])
         wanted = np.diff(cuts) > 1
@@ -74,6 +76,23 @@ def spanning_links(sure: np.ndarray, likely: np.ndarray) -> tuple[np.ndarray, np
     return np.concatenate([*left, a[apart]]), np.concatenate([*right, b[apart]])
 
 
+def closest_links(distance: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The closest pairs of rows that join all rows joined by distances up to ``most``: a
+    minimum spanning tree of each set."""
+    near = np.full(len(distance), 1 << 20)
+    source, left, right = np.zeros(len(distance), np.int64), [], []
+    outside = np.ones(len(distance), bool)
+    for _ in range(len(distance)):
+        row = int(np.where(outside, near, 1 << 30).argmin())
+        if near[row] <= most:
+            left.append(source[row])
+            right.append(row)
+        outside[row] = False
+        closer = outside & (distance[row] < near)
+        near[closer], source[closer] = distance[row][closer], row
+    return np.array(left, np.int64), np.array(right, np.int64)
+
+
 def components(work: Workspace, links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of ``links``
     (a, b) that is not its component's smallest.
