@@ -54,28 +54,6 @@ def in_blocks(rows: DataFrame, key: str, node: str, size: int) -> DataFrame:
     )
 
 
-def spanning_links(sure: np.ndarray, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that are worth checking, from two symmetric tables of booleans: a
-    spanning tree of each set of rows joined by ``sure`` pairs, and every ``likely`` pair
-    between different sets."""
-    label = np.full(len(sure), -1)
-    left, right = [], []
-    for start in range(len(sure)):
-        if label[start] >= 0:
-            continue
-        label[start], queue = start, [start]
-        while queue:
-            row = queue.pop()
-            new = np.flatnonzero(sure[row] & (label < 0))
-            label[new] = start
-            left.append(np.full(len(new), row))
-            right.append(new)
-            queue.extend(new.tolist())
-    a, b = np.nonzero(np.triu(likely, 1))
-    apart = label[a] != label[b]
-    return np.concatenate([*left, a[apart]]), np.concatenate([*right, b[apart]])
-
-
 def closest_links(distance: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The closest pairs of rows that join all rows joined by distances up to ``most``: a
     minimum spanning tree of each set."""

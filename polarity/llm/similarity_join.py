@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarity.llm.links import components, groups, in_blocks, spanning_links
+from polarity.llm.links import closest_links, components, groups, in_blocks
 from polarity.llm.words import distinct_words, hashes, mix
 from polarity.llm.workspace import Workspace, read, slices
 
@@ -25,9 +25,9 @@ from polarity.llm.workspace import Workspace, read, slices
 SIGNATURE, NODE = 128, 1000
 #: Children that a document goes to in each larger node, and levels before nodes that
 #: do not get smaller are compared block by block.
-BRANCHES, LEVELS = 2, 3
+BRANCHES, LEVELS = 2, 2
 
-_ROWS = "path long, node long, signature binary"
+_ROWS = "path long, node long, component long, signature binary"
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -92,70 +92,91 @@ def _table(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, SIGNATURE)
 
 
+def _equal_values(signatures: np.ndarray) -> np.ndarray:
+    """In how many values each two signatures agree, by the low byte of each value."""
+    low = np.ascontiguousarray(signatures.astype(np.uint8))
+    equal = np.empty((len(low), len(low)), np.int16)
+    for at, one in enumerate(low):
+        # Eight flags lie in a word. Sums of words hold the sums of their bytes, up to 16.
+        words = (low == one).view(np.uint64).sum(1, dtype=np.uint64)
+        equal[at] = (words * np.uint64(0x0101010101010101)) >> np.uint64(56)
+    return equal
+
+
 def _roots(nodes: DataFrame, trees: int) -> DataFrame:
+    names = ["path", "node", "component", "signature"]
+
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            table = _table(batch.column(1))
+            table = _table(batch.column(2))
             for tree in range(trees):
                 root = np.full(len(table), 1000 * (tree + 1), np.uint64)
                 paths = pa.array(_paths(root, table, 0).view(np.int64))
-                yield pa.RecordBatch.from_arrays([paths, *batch.columns], ["path", "node", "signature"])
+                yield pa.RecordBatch.from_arrays([paths, *batch.columns], names)
 
-    return nodes.mapInArrow(plant, _ROWS)
+    return nodes.select("node", "component", "signature").mapInArrow(plant, _ROWS)
 
 
-def _compare(rows: DataFrame, similarity: float, most: int) -> DataFrame:
+def _compare(rows: DataFrame, similarity: float, most: int, across: bool) -> DataFrame:
     """Links worth checking within the nodes of up to ``most`` documents (``path`` is null),
-    and the documents of larger nodes on their next paths."""
-    spread = 4 * np.sqrt(similarity * (1 - similarity) / SIGNATURE)
-    sure, likely = min(similarity + spread, 0.97), similarity - spread
+    and the documents of larger nodes on their next paths, with their component in ``other``."""
+    likely = SIGNATURE * (similarity - 4 * np.sqrt(similarity * (1 - similarity) / SIGNATURE))
+    names = ["path", "node", "other", "signature"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, whole in groups(batches, most):
-            own, signatures = table.column(1).to_numpy(), _table(table.column(2))
+            own, component = (table.column(at).to_numpy() for at in (1, 2))
+            signatures = _table(table.column(3))
             if whole:
-                alike = np.stack([(signatures == one).mean(1) for one in signatures])
-                a, b = spanning_links(alike >= sure, alike >= likely)
-                columns = [pa.nulls(len(a), pa.int64()), own[a], own[b], pa.nulls(len(a), pa.binary())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column) for column in columns], ["path", "node", "other", "signature"]
-                )
+                equal = _equal_values(signatures)
+                if across:
+                    equal[component[:, None] == component] = -1
+                    right = equal.argmax(1)
+                    left = np.flatnonzero(equal.max(1) >= likely)
+                    right = right[left]
+                else:
+                    left, right = closest_links(SIGNATURE - equal, SIGNATURE - likely)
+                if len(left):
+                    columns = [
+                        pa.nulls(len(left), pa.int64()),
+                        pa.array(own[left]),
+                        pa.array(own[right]),
+                        pa.nulls(len(left), pa.binary()),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, names)
                 continue
             for branch in range(BRANCHES):
                 paths = _paths(table.column(0).to_numpy().view(np.uint64), signatures, branch)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(paths.view(np.int64)),
-                        pa.array(own),
-                        pa.nulls(len(own), pa.int64()),
-                        table.column(2).combine_chunks(),
-                    ],
-                    ["path", "node", "other", "signature"],
-                )
+                columns = [pa.array(paths.view(np.int64)), pa.array(own), pa.array(component)]
+                yield pa.RecordBatch.from_arrays([*columns, table.column(3).combine_chunks()], names)
 
     grouped = rows.repartition("path").sortWithinPartitions("path")
     return grouped.mapInArrow(compare, "path long, node long, other long, signature binary")
 
 
 def candidate_links(
-    work: Workspace, nodes: DataFrame, similarity: float, recall: float
+    work: Workspace, nodes: DataFrame, similarity: float, recall: float, across: bool
 ) -> DataFrame:
-    """Pairs (a, b) of ``nodes`` (node, signature) that may reach ``similarity``."""
+    """Pairs (a, b) of ``nodes`` (node, component, signature) that may reach ``similarity``:
+    the closest ones that connect the similar documents of each tree node or, ``across``
+    components, each document with the closest one of another component."""
     missed = 0.0  # the chance that a pair as similar as asked gets lost below one node
     for _ in range(50):
         missed = (1 - similarity + similarity * missed) ** BRANCHES
     trees = ceil(log(1 - recall) / log(1 - similarity * (1 - missed)))
     rows, found = _roots(nodes, trees), []
     for level in range(LEVELS + 1):
-        compared = work.keep(_compare(rows, similarity, NODE if level < LEVELS else 1 << 40))
+        compared = work.keep(_compare(rows, similarity, NODE if level < LEVELS else 1 << 40, across))
         found.append(compared.where("path is null").select(F.col("node").alias("a"), F.col("other").alias("b")))
-        rows = compared.where("path is not null").select("path", "node", "signature")
+        rows = compared.where("path is not null").select(
+            "path", "node", F.col("other").alias("component"), "signature"
+        )
         if rows.isEmpty():
             break
         if level == LEVELS - 1:
             # Nodes that stay large are near-copies of each other.
             rows = in_blocks(rows, "path", "node", NODE).select(
-                F.col("cell").alias("path"), "node", "signature"
+                F.col("cell").alias("path"), "node", "component", "signature"
             )
     links = found[0]
     for more in found[1:]:
@@ -198,14 +219,26 @@ def group_near_duplicates(
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and
     ``kept`` (it is that document). Texts that are null or without words link with nothing,
     as do rows with a null id, whose component is null. Documents with equal sets are one
-    node of the search, so copies cost nothing. Repeated rows have equal results.
+    node of the search, so copies cost nothing. The closest pairs are linked first; then every
+    document is checked against the closest ones of other groups. Repeated rows have equal
+    results.
     """
     work = Workspace(docs.sparkSession, "similarity")
     signed = work.keep(_signed(docs, size))
     first = signed.where("n_shingles > 0").groupBy("key", "key2").agg(F.min("doc_id").alias("node"))
     nodes = signed.join(first, ["key", "key2"]).where("doc_id = node").select("node", "signature")
-    links = work.keep(candidate_links(work, nodes, percent / 100, recall))
-    found = components(work, confirm(work, docs, links, size, percent))
+    nodes, links, found = work.keep(nodes), None, None
+    for across in (False, True):
+        if found is None:
+            placed = nodes.withColumn("component", F.col("node"))
+        else:
+            placed = nodes.join(found, "node", "left").withColumn(
+                "component", F.coalesce("component", "node")
+            )
+        pairs = work.keep(candidate_links(work, placed, percent / 100, recall, across))
+        confirmed = work.keep(confirm(work, docs, pairs, size, percent))
+        links = confirmed if links is None else links.union(confirmed)
+        found = components(work, links)
     component = F.when(
         F.col("n_shingles") > 0, F.coalesce("component", "node")
     ).otherwise(F.col("doc_id"))
