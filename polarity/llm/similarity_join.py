@@ -23,6 +23,8 @@ from polarity.llm.workspace import Workspace, read, slices
 
 #: Values of a signature, and documents of a node that are compared with each other.
 SIGNATURE, NODE = 128, 1000
+#: In a node of up to so many documents, all pairs across groups are checked.
+FEW = 50
 #: Children that a document goes to in each larger node, and levels before nodes that
 #: do not get smaller are compared block by block.
 BRANCHES, LEVELS = 2, 2
@@ -131,9 +133,10 @@ def _compare(rows: DataFrame, similarity: float, most: int, across: bool) -> Dat
                 equal = _equal_values(signatures)
                 if across:
                     equal[component[:, None] == component] = -1
-                    right = equal.argmax(1)
-                    left = np.flatnonzero(equal.max(1) >= likely)
-                    right = right[left]
+                    left, right = np.nonzero(np.triu(equal >= likely, 1))
+                    if len(own) > FEW:
+                        left = np.flatnonzero(equal.max(1) >= likely)
+                        right = equal.argmax(1)[left]
                 else:
                     left, right = closest_links(SIGNATURE - equal, SIGNATURE - likely)
                 if len(left):
@@ -159,7 +162,8 @@ def candidate_links(
 ) -> DataFrame:
     """Pairs (a, b) of ``nodes`` (node, component, signature) that may reach ``similarity``:
     the closest ones that connect the similar documents of each tree node or, ``across``
-    components, each document with the closest one of another component."""
+    components, all pairs of small tree nodes and each document of larger ones with the
+    closest one of another component."""
     missed = 0.0  # the chance that a pair as similar as asked gets lost below one node
     for _ in range(50):
         missed = (1 - similarity + similarity * missed) ** BRANCHES

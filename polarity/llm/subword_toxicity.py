@@ -92,6 +92,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 100, seed: int = 0) ->
     The first quarter of the steps learns from whole texts, the rest from each text's
     passage with the highest score. Steps follow the gradient scaled by its largest
     entry: n-grams that many toxic texts share move far, those of a single text hardly.
+    They get shorter as the errors do.
     """
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSIONS))
@@ -126,7 +127,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 100, seed: int = 0) ->
         of_bucket = np.bincount(buckets, of_word[rows], BUCKETS)
         of_classes = np.outer([-1, 1], embeddings.T @ of_bucket)
         speed = 0.8 * speed + of_bucket[:, None] * difference
-        embeddings -= 3 * speed / (np.abs(speed).max() + 1e-12)
+        embeddings -= 20 * np.abs(error).sum() * speed / (np.abs(speed).max() + 1e-12)
         class_squares += of_classes**2
         classes -= 0.1 * of_classes / np.sqrt(class_squares)
         bias_square += error.sum() ** 2
