@@ -37,15 +37,19 @@ def payload_text(value: Column | str) -> Column:
     return as_col(value).cast("string")
 
 
-# An object spans the whole text: nothing but whitespace may follow its brace.
-OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*\z"
-
-
 def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as one JSON object; false for arrays, scalars,
-    ``null``, empty, malformed or trailing text; null when the text is null."""
+    """True when the text is exactly one JSON object; false for arrays, scalars, ``null``,
+    empty or malformed text and several objects; null when the text is null.
+
+    The JSON parser stops after the first value, so the text is parsed as the only element
+    of an array, where anything that follows the object counts.
+    """
     t = as_col(text)
-    return F.when(t.isNotNull(), F.json_object_keys(t).isNotNull() & t.rlike(OBJECT_SHAPE))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    one_object = F.schema_of_variant(wrapped).startswith("ARRAY<OBJECT<") & F.try_variant_get(
+        wrapped, "$[1]", "variant"
+    ).isNull()
+    return F.when(t.isNotNull(), F.coalesce(one_object, F.lit(False)))
 
 
 def decode_raw_event(text: Column | str) -> Column:

@@ -7,7 +7,6 @@ model train it once per input folder and configuration and reuse it.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from polarity.operators.model import SentimentModel, TrainConfig, label_counts,
 from polarity.operators.sketches import frequent_terms
 from polarity.operators.topk import top_k_per_group
 from polarity.sources.scratch import new_run_dir
-from polarity.sources.tables import read_table
+from polarity.sources.tables import read_table, table_path
 
 TOP_TERMS_PER_LABEL = 20
 SKETCH_CAPACITY = 1000
@@ -45,14 +44,17 @@ _MODELS: dict[tuple, SentimentModel] = {}
 _MODELS_LOCK = threading.Lock()
 
 
-def _input_key(tables_dir: str) -> tuple:
-    path = os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir
-    stamp = None
-    local = os.path.join(path, "labeled_train.parquet")
-    if os.path.exists(local):
-        st = os.stat(local)
-        stamp = (st.st_mtime_ns, st.st_size)
-    return (path, stamp)
+def _input_key(spark: SparkSession, tables_dir: str) -> tuple:
+    """The training table's files as Spark sees them, on any file system: how many there
+    are, their total size, the latest change and a sum over their names."""
+    files = (
+        spark.read.parquet(table_path(tables_dir, "labeled_train"))
+        .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        .distinct()
+    )
+    name = F.xxhash64("file_path").cast("decimal(38,0)")
+    latest = F.max("file_modification_time").cast("string")
+    return tuple(files.agg(F.count("*"), F.sum("file_size"), latest, F.sum(name)).first())
 
 
 def trained_model(
@@ -60,7 +62,7 @@ def trained_model(
 ) -> SentimentModel:
     """The model fitted on the training split of ``tables_dir`` (memoised)."""
     config = config or TrainConfig()
-    key = (spark.sparkContext.applicationId, _input_key(tables_dir), config)
+    key = (spark.sparkContext.applicationId, _input_key(spark, tables_dir), config)
     with _MODELS_LOCK:
         model = _MODELS.get(key)
     if model is None:

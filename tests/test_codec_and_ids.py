@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
+from polarity.functions import is_json_object
+
 import datetime as dt
 import json
 
@@ -172,3 +176,23 @@ def test_kafka_columns_map_to_records(spark):
     assert (row["partition_id"], row["record_offset"]) == (2, 41)
     assert row["published_at"] == dt.datetime(2026, 1, 5, 10, 0, 0)
     assert decode_raw_records(kafka_records(kafka)).first()["tweetId"] == "7"
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('{"tweetId":"1"}', True),
+        (' {} ', True),
+        ('{"a":1}{"b":2}', False),
+        ('{"a":1},{"b":2}', False),
+        ('{"a":1} junk}', False),
+        ("{'tweetId':'1'}", False),
+        ("[1]", False),
+        ("null", False),
+        ("", False),
+        (None, None),
+    ],
+)
+def test_only_a_single_json_object_counts(spark, text, expected):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(is_json_object("t")).first()[0] is expected

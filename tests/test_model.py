@@ -124,3 +124,15 @@ def test_stream_scoring_equals_batch(spark, fitted, tmp_path):
     ]
     same_text = [r for r in streamed if r[2] == "2"]
     assert same_text[0][3:] == same_text[1][3:]
+
+
+def test_changed_training_table_gives_a_new_model(spark, tables_tiny, tmp_path):
+    from polarity.plans.training import _input_key
+
+    rows = spark.read.parquet(f"{tables_tiny}/labeled_train.parquet")
+    folder = f"file://{tmp_path}"
+    rows.write.parquet(f"{folder}/labeled_train.parquet")
+    before = _input_key(spark, folder)
+    assert before == _input_key(spark, folder)
+    rows.write.mode("append").parquet(f"{folder}/labeled_train.parquet")
+    assert before != _input_key(spark, folder)
