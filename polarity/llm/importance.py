@@ -22,6 +22,8 @@ from polarity.llm.workspace import Workspace, read, slices
 
 #: Hash buckets of the n-grams, and labelled documents that the target model counts.
 BUCKETS, TARGET_DOCUMENTS = 65_536, 20_000
+#: Occurrences that each bucket is given of what the raw model expects.
+PRIOR = 50
 #: Longer texts are weighed as if they had this many n-grams, or length would decide.
 WEIGHED_NGRAMS = 100
 #: Documents with a log weight from here on are taken as text that the target could hold.
@@ -70,8 +72,13 @@ def count_ngrams(texts: DataFrame) -> np.ndarray:
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
-    """Per bucket, log p(bucket | target) - log p(bucket | raw), with one added to counts."""
-    return np.log((target + 1) / (target + 1).sum()) - np.log((raw + 1) / (raw + 1).sum())
+    """Per bucket, log p(bucket | target) - log p(bucket | raw).
+
+    The target model is smoothed towards the raw one by ``PRIOR`` n-grams a bucket. With few
+    labelled documents, buckets then say little instead of speaking against unseen text.
+    """
+    expected = raw * target.sum() / max(1, raw.sum())
+    return np.log((target + PRIOR) / (expected + PRIOR))
 
 
 def importance(docs: DataFrame, ratios: np.ndarray, seed: int = 0) -> DataFrame:
