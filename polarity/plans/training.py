@@ -74,8 +74,11 @@ def trained_model(
 
 def vocabulary_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``term, total_count, doc_count, idf`` of the model vocabulary, in feature order."""
-    model = trained_model(spark, tables_dir)
-    return model.extra["vocabulary"].to_frame(spark)
+    docs, config = training_docs(spark, tables_dir), TrainConfig()
+    vocabulary = features.fit_vocabulary(
+        docs, docs.count(), vocab_size=config.vocab_size, min_df=config.min_df
+    )
+    return vocabulary.to_frame(spark)
 
 
 def hold_out_predictions(spark: SparkSession, tables_dir: str, encoded_only: bool = True) -> DataFrame:

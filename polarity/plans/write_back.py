@@ -155,19 +155,17 @@ def orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def result_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored messages whose results disagree, with the label that stuck.
 
-    The distinct labels per id are gathered by a partial aggregate, so a hot id
-    contributes one small set per map task.
+    The distinct labels per id are gathered by a partial aggregate before the
+    join, so a hot id contributes one small set per map task.
     """
-    valid = _valid(spark, tables_dir).join(
-        read_table(spark, tables_dir, "messages").select("id"), "id", "left_semi"
-    )
     order = F.struct(*[F.col(c) for c in schemas.RECORD_ORDER])
-    per_id = valid.groupBy("id").agg(
+    per_id = _valid(spark, tables_dir).groupBy("id").agg(
         F.count(F.lit(1)).alias("n_results"),
         F.array_sort(F.collect_set("canonical")).alias("labels"),
         F.max_by("canonical", order).alias("final_sentiment"),
     )
-    return per_id.filter(F.size("labels") >= 2)
+    stored = read_table(spark, tables_dir, "messages").select("id")
+    return per_id.filter(F.size("labels") >= 2).join(stored, "id", "left_semi")
 
 
 def unscored_after_write_back(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,10 @@ TABLE_SCHEMAS = {
 }
 
 
+#: Session setting: partitions that tables and micro-batches are dealt over after reading.
+READ_PARTITIONS = "polarity.read.partitions"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -24,8 +28,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of ``tables_dir`` with its declared schema.
 
     An explicit schema skips inference and lets Catalyst prune columns and push
-    filters into the scan. A table stored as fewer splits than the cluster has
-    cores is spread over all of them (see ``spread``).
+    filters into the scan. See ``spread`` for tables of very few, large splits.
     """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
@@ -35,17 +38,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over all cores when it has fewer partitions.
+    """``df`` dealt over as many partitions as ``polarity.read.partitions`` says, if it is set.
 
-    The jobs are CPU-bound per row (regexes, JSON, tokenising, scoring), so a
-    small table stored as one split would otherwise run on one core. Large
-    inputs already scan into many splits and are returned unchanged, without
-    a shuffle.
+    The jobs are CPU-bound per row (regexes, JSON, tokenising, scoring). Tables whose files
+    are single row groups give few splits and keep few cores busy; for such tables a session
+    can ask for this shuffle. It does not depend on the table's size.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(READ_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_labeled_csv(

@@ -59,11 +59,14 @@ def test_flat_archive_reports_rows_without_text(spark):
     assert sorted(r["id"] for r in missing.collect()) == [2, 3]
 
 
-def test_spread_only_touches_narrow_inputs(spark):
-    from polarity.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide) is wide
+def test_tables_are_dealt_anew_only_on_request(spark):
+    from polarity.sources.tables import READ_PARTITIONS, spread
+
+    rows = spark.range(100).coalesce(1)
+    assert spread(rows) is rows
+    spark.conf.set(READ_PARTITIONS, "3")
+    try:
+        assert spread(rows).rdd.getNumPartitions() == 3
+        assert spread(spark.range(100).repartition(16)).rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset(READ_PARTITIONS)

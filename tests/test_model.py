@@ -106,9 +106,9 @@ def test_stream_scoring_equals_batch(spark, fitted, tmp_path):
     ]
     records = spark.createDataFrame(rows, schemas.RAW_RECORD)
     raw = FileTopic(spark, str(tmp_path / "raw"), schemas.RAW_RECORD)
-    raw.replay(records, chunks=3)
     results = FileTopic(spark, str(tmp_path / "results"), schemas.RESULT_RECORD)
-    jobs.start_scoring(raw.read_stream(), fitted, results, str(tmp_path / "rejects"), str(tmp_path / "ck"))
+    for _ in raw.replay(records, chunks=3):
+        jobs.start_scoring(raw.read_stream(), fitted, results, str(tmp_path / "rejects"), str(tmp_path / "ck"))
     streamed = sorted(tuple(r) for r in jobs.read_results(results).drop("value").collect())
     batch_results, batch_rejects = jobs.score_records(records, fitted)
     batch = sorted(
@@ -126,6 +126,17 @@ def test_stream_scoring_equals_batch(spark, fitted, tmp_path):
     assert same_text[0][3:] == same_text[1][3:]
 
 
+def test_topics_keep_the_partitions_of_what_is_published(spark, tmp_path):
+    topic = FileTopic(spark, str(tmp_path / "topic"), schemas.RESULT_RECORD)
+    rows = [(0, i, bytearray(b"{}"), dt.datetime(2026, 1, 5, 0, i)) for i in range(8)]
+    records = spark.createDataFrame(rows, schemas.RESULT_RECORD)
+    topic.publish(records.repartition(4), "first")
+    assert len(list((tmp_path / "topic" / "batch=first").glob("*.parquet"))) == 4
+    chunks = FileTopic(spark, str(tmp_path / "chunks"), schemas.RESULT_RECORD)
+    seen = [chunks.read().count() for _ in chunks.replay(records, chunks=4)]
+    assert seen == sorted(set(seen)) and seen[-1] == 8
+
+
 def test_changed_training_table_gives_a_new_model(spark, tables_tiny, tmp_path):
     from polarity.plans.training import _input_key
 

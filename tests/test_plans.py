@@ -47,6 +47,18 @@ def test_nested_fields_are_pruned(spark, tables_tiny):
     assert "ReadSchema: struct<id:bigint,raw_data:struct<text:string,source:string>,ingested_at:timestamp_ntz>" in plan
 
 
+@pytest.mark.parametrize("query", [write_back.result_label_conflicts, events.messages_without_event])
+def test_frequent_ids_are_aggregated_before_the_join(spark, tables_tiny, query):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = plan_of(query(spark, tables_tiny)).split("\n\n")[0].splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    join = next(i for i, line in enumerate(tree) if "Join" in line)
+    assert sum("Aggregate" in line for line in tree[join:]) >= 2
+
+
 BATCH_QUERIES = [
     (module, name)
     for module in (training, ingest, write_back, events)
