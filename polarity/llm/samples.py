@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,26 +13,22 @@ def remainder(doc_id: str | Column, divisor: int) -> Column:
 
 
 def per_label(docs: DataFrame, labels: DataFrame, limit: int | dict) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of up to ``limit`` documents of each label; a
-    dictionary gives each label a limit of its own.
+    """``doc_id``, ``text`` and ``label`` of about ``limit`` documents of each label, or of all
+    if it has fewer; a dictionary gives each label a limit of its own.
 
-    ``labels`` holds (doc_id, label) without nulls. Documents are taken in the order
-    of a hash of their id, so the choice depends neither on partitions nor on order.
-    A document with several labels gives its smallest. Only ids are ranked; the texts
-    of the few chosen ones are then fetched by a broadcast of at most ``limit`` ids a
-    label.
+    ``labels`` holds (doc_id, label) without nulls. Documents are taken by the size of a
+    hash of their id, so the choice depends neither on partitions nor on order, and no
+    label is gathered in one task. The number taken varies like that of coin tosses, by
+    about the root of ``limit``. A document with several labels gives its smallest. The
+    texts of the chosen ids are fetched by a broadcast of these few.
     """
     limits = limit if isinstance(limit, dict) else {None: limit}
     most = F.lit(limits.get(None, 0))
     for label, own in limits.items():
         most = F.when(F.col("label") == label, own).otherwise(most) if label is not None else most
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labels.groupBy("doc_id")
-        .agg(F.min("label").alias("label"))
-        .withColumn("place", F.row_number().over(order))
-        .where((F.col("place") <= max(limits.values())) & (F.col("place") <= most))
-        .select("doc_id", "label")
-    )
+    labelled = labels.groupBy("doc_id").agg(F.min("label").alias("label"))
+    sizes = labelled.groupBy("label").agg(F.count("*").alias("size"))
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5  # even between 0 and 1
+    chosen = labelled.join(sizes, "label").where(place * F.col("size") <= most).select("doc_id", "label")
     texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
