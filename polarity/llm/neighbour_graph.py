@@ -1,16 +1,18 @@
 """Near-duplicate vectors from a neighbour graph that is refined step by step.
 
-Every vector starts with neighbours from a few random orders. Then the neighbours of
-each vector are compared with each other, which finds neighbours of neighbours, and
-every vector keeps the best ones. Where even the last neighbour on a list is a
-duplicate, the list is too short; it is enlarged to all vectors that the duplicates
-connect. The recall is audited on a sample against all vectors, and refinement goes on
-until it is high enough.
+Every vector starts with neighbours from random orders, as many as its label needs to bring
+similar vectors together; labels for which that is no less work are compared whole. Then the
+neighbours of each vector are compared with each other, which finds neighbours of neighbours.
+A vector lists its best neighbours inside and outside its own group of duplicates, so a
+large group does not hide the links to others. Rounds go on, with more orders each, until one
+joins no more groups and an audit of a sample against all vectors finds few links missing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
+from math import acos, log, pi
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,12 @@ from polarity.llm.links import components, groups, in_blocks
 from polarity.llm.vectors import codes, matrix, one_per_id
 from polarity.llm.workspace import Workspace, read, slices
 
-#: Neighbours on a list, random orders it starts from, and rows next to each other in an
-#: order that are compared.
-NEIGHBOURS, ORDERS, WINDOW = 8, 4, 256
-#: Vectors whose links are counted in full for the audit, the share of their links that
-#: must be found, and the most rounds of refinement.
-AUDITED, RECALL, ROUNDS = 200, 0.99, 4
-#: Duplicates compared in one task when lists are enlarged.
+#: Neighbours on a list, and rows next to each other in an order that are compared.
+NEIGHBOURS, WINDOW = 8, 256
+#: Vectors that are audited, and the share of those with duplicates whose duplicates must all
+#: be in their group. The orders of one round are to find this share of the links, too.
+AUDITED, RECALL = 1000, 0.99
+#: Vectors compared in one task when all pairs count.
 BLOCK = 2000
 
 _LINKS = "a long, b long, cosine double"
@@ -39,77 +40,114 @@ def _unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(1, keepdims=True))
 
 
-def _best(nodes: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-    """The best neighbours that each of some vectors has among the others."""
-    cosine = rows @ rows.T
-    np.fill_diagonal(cosine, -2)
+def _best(nodes: np.ndarray, component: np.ndarray, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The best neighbours that each of some vectors has among the others, inside and outside
+    its component."""
+    distance = -(rows @ rows.T)
+    inside = component[:, None] == component
+    outside = ~inside
+    np.fill_diagonal(inside, False)
     k = min(NEIGHBOURS, len(nodes) - 1)
-    best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-    values = np.take_along_axis(cosine, best, 1).ravel()
-    left, right = np.repeat(nodes, k), nodes[best].ravel()
-    keep = left != right
-    return pa.RecordBatch.from_arrays(
-        [pa.array(left[keep]), pa.array(right[keep]), pa.array(values[keep])], ["a", "b", "cosine"]
-    )
+    for wanted in (inside, outside):
+        if not wanted.any():
+            continue
+        own = np.where(wanted, distance, 2)
+        best = np.argpartition(own, k - 1, axis=1)[:, :k]
+        values = np.take_along_axis(own, best, 1).ravel()
+        keep = values < 2
+        left, right = np.repeat(nodes, k)[keep], nodes[best].ravel()[keep]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(left), pa.array(right), pa.array(-values[keep])], ["a", "b", "cosine"]
+        )
 
 
-def _compare(rows: DataFrame) -> DataFrame:
-    """The best neighbours within each ``meeting`` (meeting, node, embedding)."""
+def _compare(rows: DataFrame, most: int) -> DataFrame:
+    """The best neighbours within each ``meeting`` (meeting, node, component, embedding), or
+    within parts of ``most`` rows of it."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in groups(batches, WINDOW):
+        for table, _ in groups(batches, most):
             if len(table) > 1:
-                yield _best(table.column(1).to_numpy(), _unit(table.column(2)))
+                yield from _best(table.column(1).to_numpy(), table.column(2).to_numpy(), _unit(table.column(3)))
 
-    grouped = rows.select("meeting", "node", "embedding").repartition("meeting")
+    grouped = rows.select("meeting", "node", "component", "embedding").repartition("meeting")
     return grouped.sortWithinPartitions("meeting").mapInArrow(compare, _LINKS)
 
 
-def _random_orders(nodes: DataFrame) -> DataFrame:
-    """Neighbours by the order of hyperplane codes, within each label."""
+def _with_orders(nodes: DataFrame, similarity: float) -> DataFrame:
+    """Add the ``orders`` that the label of each vector needs in a round, and the ``cells`` that
+    each vector would meet if all pairs were compared.
+
+    Two vectors come into one window if they lie on the same side of the hyperplanes that cut
+    the label down to its size. The more rows a label has, the more orders that takes.
+    """
+    side = 1 - acos(max(-1.0, min(1.0, similarity))) / pi
+    planes = F.greatest(F.lit(0.0), F.log2(F.col("rows") / WINDOW)) + 1
+    met = F.least(F.lit(0.9), F.pow(F.lit(side), planes))
+    sizes = nodes.groupBy("label").agg(F.count("*").alias("rows"))
+    needed = sizes.select(
+        "label",
+        F.ceil(F.lit(log(1 - RECALL)) / F.log(1 - met)).alias("orders"),
+        F.ceil(2 * F.col("rows") / BLOCK).alias("cells"),
+    )
+    return nodes.join(needed, "label")
+
+
+def _random_orders(nodes: DataFrame, turn: int) -> DataFrame:
+    """Neighbours by the order of hyperplane codes, within each label. Every ``turn`` has new
+    hyperplanes."""
+    names = ["order", "label", "code", "node", "component", "embedding"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            own = codes(_unit(batch.column(2)), ORDERS, seed=3)
-            for order in range(ORDERS):
-                code = pa.array((own[:, order] >> np.uint64(1)).astype(np.int64))
-                columns = [pa.array(np.full(len(own), order)), batch.column(1), code]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, batch.column(0), batch.column(2)],
-                    ["order", "label", "code", "node", "embedding"],
+            rows, orders = _unit(batch.column(3)), turn * batch.column(4).to_numpy()
+            for order in range(orders.max()):
+                code = (codes(rows, 1, seed=1000 * turn + order)[:, 0] >> np.uint64(1)).astype(np.int64)
+                columns = [pa.array(np.full(len(rows), order)), batch.column(1), pa.array(code)]
+                coded = pa.RecordBatch.from_arrays(
+                    [*columns, batch.column(0), batch.column(2), batch.column(3)], names
                 )
+                yield coded.filter(pa.array(order < orders))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, WINDOW):
-            lists = batch.column(0).to_numpy() * 2**32 + batch.column(1).to_numpy()
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(lists)) + 1, [len(lists)]])
-            for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            order, label, _, node, component = (batch.column(at).to_numpy() for at in range(5))
+            cuts = np.flatnonzero((np.diff(order) != 0) | (np.diff(label) != 0)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(node)], strict=True):
                 if end - start > 1:
-                    part = batch.slice(start, end - start)
-                    yield _best(part.column(3).to_numpy(), _unit(part.column(4)))
+                    rows = _unit(batch.column(5).slice(start, end - start))
+                    yield from _best(node[start:end], component[start:end], rows)
 
     kind = nodes.schema["embedding"].dataType.simpleString()
-    coded = nodes.select("node", "label", "embedding").mapInArrow(
-        encode, f"order long, label long, code long, node long, embedding {kind}"
+    coded = nodes.select("node", "label", "component", "embedding", "orders").mapInArrow(
+        encode, f"order long, label long, code long, node long, component long, embedding {kind}"
     )
     ordered = coded.repartitionByRange("order", "label", "code")
     return ordered.sortWithinPartitions("order", "label", "code").mapInArrow(compare, _LINKS)
 
 
-def _keep_best(links: DataFrame) -> DataFrame:
-    """The ``NEIGHBOURS`` best links of every vector."""
-    best = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
+def _all_pairs(nodes: DataFrame) -> DataFrame:
+    """Neighbours among all vectors of each label."""
+    return _compare(in_blocks(nodes, "label", "node", BLOCK).withColumnRenamed("cell", "meeting"), 1 << 40)
+
+
+def _keep_best(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``NEIGHBOURS`` best links of every vector inside its component, and as many to others
+    (``apart``)."""
+    best = Window.partitionBy("a", "apart").orderBy(F.desc("cosine"), "b")
+    of = nodes.select("node", "component")
     once = links.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    return once.withColumn("place", F.row_number().over(best)).where(F.col("place") <= NEIGHBOURS).drop("place")
+    placed = once.join(of.toDF("a", "own"), "a").join(of.toDF("b", "other"), "b")
+    ranked = placed.withColumn("apart", F.col("own") != F.col("other")).withColumn("place", F.row_number().over(best))
+    return ranked.where(F.col("place") <= NEIGHBOURS).select("a", "b", "cosine", "apart")
 
 
-def _refine(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+def _neighbours_of_neighbours(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     """Compare the neighbours of every vector, in both directions, with each other."""
     meetings = graph.select(F.col("a").alias("meeting"), F.col("b").alias("node")).union(
         graph.select(F.col("b").alias("meeting"), F.col("a").alias("node"))
     )
-    met = meetings.distinct().join(nodes.select("node", "embedding"), "node")
-    return _keep_best(graph.union(_compare(met)))
+    return _compare(meetings.distinct().join(nodes.select("node", "component", "embedding"), "node"), WINDOW)
 
 
 def _count_links(nodes: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
@@ -138,26 +176,30 @@ def _count_links(nodes: DataFrame, found: DataFrame, similarity: float) -> DataF
     return counted.groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def _audit(nodes: DataFrame, counted: DataFrame, similarity: float) -> float:
-    """The share of the links of a sample of linked vectors that were found."""
-    sample = nodes.join(counted, "node").orderBy(F.xxhash64("node")).limit(AUDITED)
-    sample = sample.select("node", "label", "embedding", "links").collect()
+def _audit(nodes: DataFrame, similarity: float) -> float:
+    """The share of a sample of vectors with duplicates that have them all in their component."""
+    sample = nodes.orderBy(F.xxhash64("node")).limit(AUDITED)
+    sample = sample.select("node", "label", "component", "embedding").collect()
     if not sample:
         return 1.0
-    ids, labels = (np.array([row[at] for row in sample]) for at in (0, 1))
+    ids, labels, component = (np.array([row[at] for row in sample]) for at in range(3))
     vectors = _unit(pa.array([row.embedding for row in sample]))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        linked, missed = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
         for batch in slices(batches):
-            close = _unit(batch.column(3)) @ vectors.T >= similarity
-            close &= batch.column(1).to_numpy()[:, None] == labels
-            close &= batch.column(0).to_numpy()[:, None] != ids
-            total += int(batch.column(2).to_numpy() @ close.sum(1))
-        yield pa.RecordBatch.from_arrays([pa.array([total])], ["n"])
+            node, label, own = (batch.column(at).to_numpy()[:, None] for at in range(3))
+            close = (_unit(batch.column(3)) @ vectors.T >= similarity) & (label == labels) & (node != ids)
+            linked |= close.any(0)
+            missed |= (close & (own != component)).any(0)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[linked]), pa.array(missed[linked])], ["node", "missed"]
+        )
 
-    true = nodes.select("node", "label", "copies", "embedding").mapInArrow(count, "n long")
-    return sum(row.links for row in sample) / max(1, true.agg(F.sum("n")).first()[0])
+    found = nodes.select("node", "label", "component", "embedding").mapInArrow(find, "node long, missed boolean")
+    whole = found.groupBy("node").agg((~F.max("missed")).cast("int").alias("whole")).agg(F.avg("whole"))
+    share = whole.first()[0]
+    return 1.0 if share is None else share
 
 
 def group_vectors(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
@@ -176,14 +218,27 @@ def group_vectors(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
     same = members.groupBy("label", "embedding").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")
     )
-    nodes = work.keep(same)
-    graph = work.keep(_keep_best(_random_orders(nodes)))
-    for _ in range(ROUNDS):
-        graph = work.keep(_refine(graph, nodes))
-        found = components(work, graph.where(F.col("cosine") >= similarity))
-        counted = work.keep(_count_links(nodes, found, similarity))
-        if _audit(nodes, counted, similarity) >= RECALL:
+    nodes = work.keep(_with_orders(work.keep(same), similarity))
+    placed, graph, found = nodes.withColumn("component", F.col("node")), None, None
+    for turn in count(1):
+        whole = F.col("orders") * turn >= F.col("cells")
+        sampled = placed.where(~whole)
+        complete = sampled.isEmpty()
+        links = _all_pairs(placed.where(whole))
+        if not complete:
+            links = links.union(_random_orders(sampled, turn))
+            if graph is not None:
+                links = links.union(graph.drop("apart")).union(_neighbours_of_neighbours(graph, placed))
+        graph = work.keep(_keep_best(links, placed))
+        new = graph.where(F.col("apart") & (F.col("cosine") >= similarity)).select("a", "b")
+        if found is None or not new.isEmpty():
+            found = components(work, new if found is None else new.union(found))
+            placed = work.keep(
+                nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            )
+        elif complete or _audit(placed, similarity) >= RECALL:
             break
+    counted = _count_links(nodes, found, similarity)
     groups_of = (
         members.join(nodes, ["label", "embedding"])
         .join(counted, "node", "left")

@@ -257,3 +257,12 @@ def test_duplicate_vectors_equal_all_pairs(spark):
     assert [row.component_id for row in found[:120]] == lowest(links, 120)
     assert [row.n_links for row in found[:120]] == [sum(at in link for link in links) for at in range(120)]
     assert all(row.n_links == 0 and row.kept for row in found[120:])
+
+
+def test_large_groups_of_vectors_keep_links_to_each_other(spark):
+    basis = np.eye(64)
+    centres = [basis[0], 0.96 * basis[0] + 0.28 * basis[1]]
+    rows = [math.sqrt(0.99) * centres[at % 2] + 0.1 * basis[at + 2] for at in range(40)]
+    data = [(at, row.tolist(), 0) for at, row in enumerate(rows)]
+    found = neighbour_graph.group_vectors(spark.createDataFrame(data, VECTORS)).collect()
+    assert {(row.component_id, row.n_links) for row in found} == {(0, 39)}
