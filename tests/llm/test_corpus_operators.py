@@ -266,3 +266,19 @@ def test_large_groups_of_vectors_keep_links_to_each_other(spark):
     data = [(at, row.tolist(), 0) for at, row in enumerate(rows)]
     found = neighbour_graph.group_vectors(spark.createDataFrame(data, VECTORS)).collect()
     assert {(row.component_id, row.n_links) for row in found} == {(0, 39)}
+
+
+def test_single_pairs_are_found_in_a_large_label(spark, monkeypatch):
+    # Small windows and blocks make the label as large for the method as a real one.
+    monkeypatch.setattr(neighbour_graph, "WINDOW", 8)
+    monkeypatch.setattr(neighbour_graph, "BLOCK", 40)
+    rng = np.random.default_rng(0)
+    rows = rng.normal(size=(1500, 64))
+    rows = np.concatenate([rows, rows + rng.normal(scale=0.34, size=rows.shape)])
+    data = [(at, row.tolist(), 0) for at, row in enumerate(rows)]
+    found = neighbour_graph.group_vectors(spark.createDataFrame(data, VECTORS)).collect()
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    close = np.flatnonzero((rows[:1500] * rows[1500:]).sum(1) >= 0.93)
+    linked = {row.vec_id for row in found if row.n_links}
+    assert len(close) > 1000
+    assert len(linked & set(close.tolist())) >= 0.99 * len(close)
