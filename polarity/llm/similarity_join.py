@@ -14,6 +14,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,6 @@ from polarity.llm.workspace import Workspace, read, slices
 
 #: Values of a signature, and documents of a node that are compared with each other.
 SIGNATURE, NODE = 128, 1000
-#: In a node of up to so many documents, all pairs across groups are checked.
-FEW = 50
 #: Children that a document goes to in each larger node, and levels before nodes that
 #: do not get smaller are compared block by block.
 BRANCHES, LEVELS = 2, 2
@@ -120,7 +119,7 @@ def _roots(nodes: DataFrame, trees: int) -> DataFrame:
 
 
 def _compare(rows: DataFrame, similarity: float, most: int, across: bool) -> DataFrame:
-    """Links worth checking within the nodes of up to ``most`` documents (``path`` is null),
+    """Links worth checking within the nodes of up to ``most`` documents (``signature`` is null),
     and the documents of larger nodes on their next paths, with their component in ``other``."""
     likely = SIGNATURE * (similarity - 4 * np.sqrt(similarity * (1 - similarity) / SIGNATURE))
     names = ["path", "node", "other", "signature"]
@@ -134,14 +133,11 @@ def _compare(rows: DataFrame, similarity: float, most: int, across: bool) -> Dat
                 if across:
                     equal[component[:, None] == component] = -1
                     left, right = np.nonzero(np.triu(equal >= likely, 1))
-                    if len(own) > FEW:
-                        left = np.flatnonzero(equal.max(1) >= likely)
-                        right = equal.argmax(1)[left]
                 else:
                     left, right = closest_links(SIGNATURE - equal, SIGNATURE - likely)
                 if len(left):
                     columns = [
-                        pa.nulls(len(left), pa.int64()),
+                        pa.array(np.full(len(left), table.column(0)[0].as_py())),
                         pa.array(own[left]),
                         pa.array(own[right]),
                         pa.nulls(len(left), pa.binary()),
@@ -160,10 +156,9 @@ def _compare(rows: DataFrame, similarity: float, most: int, across: bool) -> Dat
 def candidate_links(
     work: Workspace, nodes: DataFrame, similarity: float, recall: float, across: bool
 ) -> DataFrame:
-    """Pairs (a, b) of ``nodes`` (node, component, signature) that may reach ``similarity``:
-    the closest ones that connect the similar documents of each tree node or, ``across``
-    components, all pairs of small tree nodes and each document of larger ones with the
-    closest one of another component."""
+    """Pairs (a, b) of ``nodes`` (node, component, signature) that may reach ``similarity``, and
+    the ``path`` of a tree node where they met: the closest ones that connect the similar
+    documents of each tree node or, ``across`` components, all of them."""
     missed = 0.0  # the chance that a pair as similar as asked gets lost below one node
     for _ in range(50):
         missed = (1 - similarity + similarity * missed) ** BRANCHES
@@ -171,8 +166,9 @@ def candidate_links(
     rows, found = _roots(nodes, trees), []
     for level in range(LEVELS + 1):
         compared = work.keep(_compare(rows, similarity, NODE if level < LEVELS else 1 << 40, across))
-        found.append(compared.where("path is null").select(F.col("node").alias("a"), F.col("other").alias("b")))
-        rows = compared.where("path is not null").select(
+        met = compared.where("signature is null")
+        found.append(met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), "path"))
+        rows = compared.where("signature is not null").select(
             "path", "node", F.col("other").alias("component"), "signature"
         )
         if rows.isEmpty():
@@ -185,11 +181,12 @@ def candidate_links(
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
-    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return links.groupBy("a", "b").agg(F.min("path").alias("path"))
 
 
 def confirm(work: Workspace, docs: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``links`` (a, b) between documents whose full sets are similar enough."""
+    """The ``links`` (a, b, path) between documents whose full sets are similar enough. Links with
+    one ``path`` are checked together, so a set is sent there once and not for every link."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -197,20 +194,27 @@ def confirm(work: Workspace, docs: DataFrame, links: DataFrame, size: int, perce
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "own"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = [[np.frombuffer(x, np.uint64) for x in batch.column(at).to_pylist()] for at in (2, 3)]
+        for table, _ in groups(batches, 1 << 40):
+            held = table.column(3).is_valid()
+            members, asked = table.filter(held), table.filter(pc.invert(held))
+            sets = [np.frombuffer(own, np.uint64) for own in members.column(3).to_pylist()]
+            found = dict(zip(members.column(1).to_pylist(), sets, strict=True))
             close = []
-            for a, b in zip(*sets, strict=True):
-                shared = len(np.intersect1d(a, b, assume_unique=True))
+            for one, other in zip(asked.column(1).to_pylist(), asked.column(2).to_pylist(), strict=True):
+                a, b = found[one], found[other]
+                near = 100 * min(len(a), len(b)) >= percent * max(len(a), len(b))
+                shared = len(np.intersect1d(a, b, assume_unique=True)) if near else 0
                 close.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(close, pa.bool_()))
+            pairs = asked.select([1, 2]).filter(pa.array(close, pa.bool_())).rename_columns(["a", "b"])
+            yield from pairs.to_batches()
 
     used = links.select(F.col("a").alias("doc_id")).union(links.select("b")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(used, "doc_id", "semi")
     sets = work.keep(texts.mapInArrow(collect, "node long, own binary"))
-    pairs = links.join(sets.select(F.col("node").alias("a"), F.col("own").alias("set_a")), "a")
-    pairs = pairs.join(sets.select(F.col("node").alias("b"), F.col("own").alias("set_b")), "b")
-    return pairs.select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
+    members = links.select("path", F.col("a").alias("node")).union(links.select("path", "b")).distinct()
+    members = members.join(sets, "node").select("path", "node", F.lit(None).cast("long").alias("other"), "own")
+    rows = members.union(links.select("path", "a", "b", F.lit(None).cast("binary")))
+    return rows.repartition("path").sortWithinPartitions("path").mapInArrow(check, "a long, b long")
 
 
 def group_near_duplicates(
@@ -223,9 +227,8 @@ def group_near_duplicates(
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and
     ``kept`` (it is that document). Texts that are null or without words link with nothing,
     as do rows with a null id, whose component is null. Documents with equal sets are one
-    node of the search, so copies cost nothing. The closest pairs are linked first; then every
-    document is checked against the closest ones of other groups. Repeated rows have equal
-    results.
+    node of the search, so copies cost nothing. The closest pairs are linked first; then all
+    likely pairs between different groups are checked. Repeated rows have equal results.
     """
     work = Workspace(docs.sparkSession, "similarity")
     signed = work.keep(_signed(docs, size))

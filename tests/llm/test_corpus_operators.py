@@ -28,7 +28,7 @@ from polarity.llm import (
     token_attribution,
 )
 from polarity.llm.encoding import SPLIT_PATTERN, pack, parse_ranks
-from polarity.llm.workspace import tokenizer_file
+from polarity.llm.workspace import Workspace, tokenizer_file
 
 DOCS = "doc_id long, text string, kept string, score string"
 #: Invented texts: empty, blank, without letters, odd spaces, very long, and plain ones.
@@ -205,6 +205,16 @@ def test_near_duplicates_equal_all_pairs(spark, odd, none):
     assert similarity_join.group_near_duplicates(none).count() == 0
 
 
+def test_all_likely_pairs_between_groups_are_candidates(spark):
+    signature = similarity_join.signature(np.arange(1, 100, dtype=np.uint64) << np.uint64(32)).tobytes()
+    rows = [(at, at // 2, bytearray(signature)) for at in range(80)]
+    nodes = spark.createDataFrame(rows, "node long, component long, signature binary")
+    links = similarity_join.candidate_links(Workspace(spark, "test"), nodes, 0.8, 0.99, across=True)
+    assert {(row.a, row.b) for row in links.collect()} == {
+        (a, b) for a, b in combinations(range(80), 2) if a // 2 != b // 2
+    }
+
+
 def test_repeated_lines(spark, odd, none):
     line = " ".join(words(9, 40))
     near = line.replace(line.split()[7], "other")
