@@ -230,6 +230,20 @@ def test_repeated_lines(spark, odd, none):
     assert line_dedup.find_repeated_lines(none).count() == 0
 
 
+def test_near_copies_of_ordinary_lines_are_found(spark):
+    rng = random.Random(0)
+    lines = []
+    for seed in range(300):
+        base = words(seed, rng.choice([10, 14, 20, 27, 50, 100]))
+        edited = list(base)
+        for at in rng.sample(range(len(base)), len(base) // 10):
+            edited[at] = "changed"
+        lines += [" ".join(base), " ".join(edited)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = line_dedup.find_repeated_lines(docs).collect()
+    assert {row.doc_id: row.first_doc_id for row in found} == {at: at - at % 2 for at in range(600)}
+
+
 VECTORS = "vec_id long, embedding array<float>, label int"
 
 
