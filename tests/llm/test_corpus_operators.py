@@ -244,6 +244,17 @@ def test_near_copies_of_ordinary_lines_are_found(spark):
     assert {row.doc_id: row.first_doc_id for row in found} == {at: at - at % 2 for at in range(600)}
 
 
+def test_reordered_lines_do_not_hide_a_near_copy(spark):
+    # All lines share a run of words. Reordered ones have the same words but are not similar.
+    rng = random.Random(0)
+    shared, rest = words(1, 20), words(2, 20)
+    lines = [" ".join(shared + rng.sample(rest, 20)) for _ in range(12)]
+    lines += [line.replace(shared[3], "changed") for line in lines]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = line_dedup.find_repeated_lines(docs).collect()
+    assert {row.doc_id: row.first_doc_id for row in found} == {at: at % 12 for at in range(24)}
+
+
 VECTORS = "vec_id long, embedding array<float>, label int"
 
 
