@@ -197,7 +197,7 @@ def _shard_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     np.add.at(totals, slots, np.stack(own, 1))
     above = table.slots(_halves(rows, "above")[first])
     depth = rows.column("depth").to_numpy()[first]
-    above[depth == 0] = -1
+    above[depth % PIECE == 0] = -1  # earlier pieces get their share by ``_carried``
     order = np.argsort(-depth, kind="stable")
     for level in np.split(order, np.flatnonzero(np.diff(depth[order])) + 1):
         level = level[above[level] >= 0]
