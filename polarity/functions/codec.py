@@ -37,18 +37,21 @@ def payload_text(value: Column | str) -> Column:
     return as_col(value).cast("string")
 
 
+#: JSON as the standard has it; Spark also accepts single quotes and NaN by default.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is exactly one JSON object; false for arrays, scalars, ``null``,
-    empty or malformed text and several objects; null when the text is null.
+    """True when the text is exactly one JSON object, keys may repeat; false for arrays,
+    scalars, ``null``, empty or malformed text and several objects; null when the text is null.
 
-    The JSON parser stops after the first value, so the text is parsed as the only element
-    of an array, where anything that follows the object counts.
+    The JSON parser stops after the first value. So the text is parsed as the only element of
+    an array and as the only field of an object: whatever follows the object breaks one of them.
     """
     t = as_col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    one_object = F.schema_of_variant(wrapped).startswith("ARRAY<OBJECT<") & F.try_variant_get(
-        wrapped, "$[1]", "variant"
-    ).isNull()
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    field = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), "map<string,string>", STRICT)
+    one_object = t.rlike(r"^[ \t\r\n]*\{") & alone & field.isNotNull()
     return F.when(t.isNotNull(), F.coalesce(one_object, F.lit(False)))
 
 

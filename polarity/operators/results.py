@@ -13,6 +13,7 @@ from polarity.functions import (
     parse_message_id,
     payload_text,
 )
+from polarity.operators.once import computed_once
 
 BAD_PAYLOAD = "bad_payload"
 BAD_ID = "bad_id"
@@ -22,27 +23,27 @@ def decode_results(records: DataFrame) -> DataFrame:
     """Add ``value_text``, ``is_object`` and the decoded ``tweetId, sentiment,
     score`` to result records. ``score`` is 0.0 when missing or null, as the
     consumer's numeric field defaults."""
-    text = payload_text("value")
-    decoded = records.withColumn("value_text", text).withColumn(
-        "is_object", F.coalesce(is_json_object("value_text"), F.lit(False))
+    text = records.withColumn("value_text", payload_text("value"))
+    parsed = F.struct(
+        F.coalesce(is_json_object("value_text"), F.lit(False)).alias("is_object"),
+        decode_result_event("value_text").alias("result"),
     )
-    # Only a payload that is exactly one JSON object is decoded.
-    d = F.when(F.col("is_object"), decode_result_event("value_text"))
-    return decoded.withColumn("_d", d).select(
+    # Only a payload that is exactly one JSON object counts.
+    field = {name: F.when(F.col("_d.is_object"), F.col(f"_d.result.{name}")) for name in ("tweetId", "sentiment", "score")}
+    return computed_once(text, "_d", parsed).select(
         *records.columns,
         "value_text",
-        "is_object",
-        F.col("_d.tweetId").alias("tweetId"),
-        F.col("_d.sentiment").alias("sentiment"),
-        F.coalesce(F.col("_d.score"), F.lit(0.0)).alias("score"),
+        F.col("_d.is_object").alias("is_object"),
+        field["tweetId"].alias("tweetId"),
+        field["sentiment"].alias("sentiment"),
+        F.coalesce(field["score"], F.lit(0.0)).alias("score"),
     )
 
 
 def parse_ids(decoded: DataFrame) -> DataFrame:
     """Add ``id`` (parsed 64-bit message id or null) and ``valid``."""
-    return decoded.withColumn("id", parse_message_id("tweetId")).withColumn(
-        "valid", F.col("id").isNotNull()
-    )
+    parsed = computed_once(decoded, "id", parse_message_id("tweetId"))
+    return parsed.withColumn("valid", F.col("id").isNotNull())
 
 
 def classify_results(records: DataFrame) -> DataFrame:

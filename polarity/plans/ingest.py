@@ -54,7 +54,7 @@ def ingest_batch(
         start = store.max_id(excluding=batch)
         numbered = sub.assign_ids(accepted, REQUEST_ORDER, start)
         messages = sub.to_messages(numbered, keep=("id",))
-        store.append(messages.withColumn("request_seq", F.col("seq")), batch)
+        store.append(messages.withColumn("request_seq", F.col("seq")), batch, in_order=True)
     finally:
         validated.unpersist()
 

@@ -17,6 +17,7 @@ from polarity import functions as pf
 from polarity.operators import corpus, features, metrics
 from polarity.operators import model as mdl
 from polarity.operators.model import SentimentModel, TrainConfig, label_counts, train
+from polarity.operators.once import computed_once
 from polarity.operators.sketches import frequent_terms
 from polarity.operators.topk import top_k_per_group
 from polarity.sources.scratch import new_run_dir
@@ -433,9 +434,9 @@ def misclassified_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = trained_model(spark, tables_dir)
     raw = read_table(spark, tables_dir, "labeled_valid")
     valid = mdl.encode_labels(corpus.prepare_corpus(raw, keep=("id", "entity", "text")), model.labels)
-    preds = model.predict(valid)
-    return preds.filter(F.col("predicted_label") != F.col("target")).select(
-        "id", "entity", "text", "target", "predicted_label", "score"
+    preds = computed_once(model.predict(valid), "_p", F.struct("predicted_label", "score"))
+    return preds.filter(F.col("_p.predicted_label") != F.col("target")).select(
+        "id", "entity", "text", "target", "_p.predicted_label", "_p.score"
     )
 
 

@@ -52,13 +52,13 @@ def write_back_batch(records: DataFrame, store: MessageStore, batch: str) -> Non
             batch,
         )
         valid = classified.filter(F.col("reason").isNull())
-        stored_ids = store.stored_rows().select("id")
+        stored_ids = store.near(valid.select("id")).select("id")
         store.quarantine(
             res.orphan_results(valid, stored_ids).select(*schemas.RECORD_ORDER, "tweetId", "id"),
             ORPHANS,
             batch,
         )
-        store.add_results(res.latest_results(valid), batch)
+        store.add_results(res.latest_results(valid), batch, store.model_version())
     finally:
         classified.unpersist()
 

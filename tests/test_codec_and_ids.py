@@ -186,6 +186,15 @@ def test_kafka_columns_map_to_records(spark):
         ('{"a":1}{"b":2}', False),
         ('{"a":1},{"b":2}', False),
         ('{"a":1} junk}', False),
+        ('{"tweetId":"1"}] junk', False),
+        ('{"tweetId":"1"}],[{', False),
+        ('{"tweetId":"1"},"x":{', False),
+        ('{"tweetId":"1"}}', False),
+        ('{"tweetId":"1","tweetId":"2"}', True),
+        ('{"x":{"a":1,"a":2},"text":"don\'t ] } ["}', True),
+        ('{"score":NaN}', False),
+        ('{"a":1,}', False),
+        ('{"a":"line\nbreak"}', False),
         ("{'tweetId':'1'}", False),
         ("[1]", False),
         ("null", False),

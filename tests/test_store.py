@@ -10,7 +10,7 @@ from polarity import schemas
 from polarity.operators.submissions import assign_ids
 from polarity.plans.ingest import ingest_batch
 from polarity.plans.write_back import write_back_batch
-from polarity.sources.store import MessageStore
+from polarity.sources.store import STORED_MESSAGE, MessageStore
 
 T0 = dt.datetime(2026, 2, 1, 12, 0, 0)
 
@@ -125,3 +125,42 @@ def test_compaction_keeps_results_and_bounds_reads(spark, tmp_path):
     assert store.compact_results() == "compacted-000002"
     assert store._covered_batches() == ["compacted-000001", "results-0", "results-1", "results-2"]
     assert {r["id"]: r["processed_data"] for r in store.messages().collect()} == current
+
+
+def _files_read(df) -> set[str]:
+    return {file.split("/part=")[1].split("/")[0] for file in df.inputFiles()}
+
+
+def test_batches_read_only_the_files_they_touch(spark, tmp_path):
+    store = MessageStore(spark, str(tmp_path / "store"))
+    for batch in range(3):
+        first = 10_000 * batch
+        rows = [(first + at, T0 + dt.timedelta(seconds=first + at), "hello", None) for at in range(20)]
+        ingest_batch(_requests(spark, rows), store, f"ingest-{batch}")
+    ids = {row.part: row.id for row in store.stored_rows().groupBy("part").agg(F.max("id").alias("id")).collect()}
+    assert ids == {"ingest-0": 20, "ingest-1": 40, "ingest-2": 60}
+    store.append(
+        spark.createDataFrame([(9_000_000, ("far", None), None, T0, None)], STORED_MESSAGE), "far"
+    )
+    late = spark.createDataFrame([(9_000_000,), (9_000_001,), (77_000_000,), (-(1 << 63),)], "id long")
+    assert _files_read(store.near(late)) == {"far"}
+    assert [row.id for row in store.find(late).collect()] == [9_000_000]
+    repeated = spark.createDataFrame([(10_003,), (10_900,)], "seq long")
+    assert _files_read(store.near(repeated, "request_seq")) == {"ingest-1"}
+    assert [row.seq for row in store.already_stored(repeated).collect()] == [10_003]
+    assert store.already_stored(repeated, excluding="ingest-1").count() == 0
+
+
+def test_snapshot_is_looked_up_by_id_range(spark, tmp_path):
+    """Made-up snapshot of successive ids in several files."""
+    snapshot = str(tmp_path / "snapshot with space")
+    rows = spark.range(0, 8192).selectExpr(
+        "id", "struct(string(id) as text, null as source) as raw_data", "null as processed_data", "now() as ingested_at"
+    )
+    rows.select([F.col(f.name).cast(f.dataType) for f in schemas.MESSAGE.fields]).repartitionByRange(
+        8, "id"
+    ).write.parquet(snapshot)
+    store = MessageStore(spark, str(tmp_path / "store"), snapshot=snapshot)
+    near = store.near(spark.createDataFrame([(5000,)], "id long"))
+    assert 1 <= len(near.inputFiles()) <= 3
+    assert store.find(spark.createDataFrame([(5000,), (9000,)], "id long")).first().id == 5000
