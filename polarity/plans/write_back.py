@@ -17,6 +17,8 @@ from pyspark.storagelevel import StorageLevel
 from polarity import functions as pf
 from polarity import schemas
 from polarity.operators import results as res
+from polarity.operators.asof import last_not_after
+from polarity.operators.events import decode_raw_records
 from polarity.operators.submissions import assign_ids, to_raw_events
 from polarity.sources.scratch import new_run_dir
 from polarity.sources.store import MessageStore
@@ -152,6 +154,34 @@ def orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphans.select("partition_id", "record_offset", "published_at", "tweetId", "id")
 
 
+NO_EVENT = "no_event"
+OTHER_TEXT = "other_text"
+
+
+def results_from_other_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose winning result was made from another text than the stored one.
+
+    A result belongs to the last event with a text that was published under its id until
+    then. ``no_event`` marks results that no event explains.
+    """
+    stored = read_table(spark, tables_dir, "messages").select("id", F.col("raw_data.text").alias("_stored"))
+    latest = res.latest_results(_valid(spark, tables_dir)).select("id", "sentiment", "published_at")
+    raw = decode_raw_records(read_table(spark, tables_dir, "raw_events")).filter(F.col("text").isNotNull())
+    events = raw.select(*schemas.RECORD_ORDER, "text", pf.parse_message_id("tweetId").alias("id"))
+    explained = last_not_after(latest.join(stored, "id"), events, "id", "published_at", schemas.RECORD_ORDER[1:])
+    reason = F.when(F.col("event").isNull(), F.lit(NO_EVENT)).when(
+        ~F.col("event.text").eqNullSafe(F.col("_stored")), F.lit(OTHER_TEXT)
+    )
+    return explained.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+        "id",
+        "sentiment",
+        F.col("published_at").alias("result_published_at"),
+        F.col("event.published_at").alias("event_published_at"),
+        F.col("event.text").alias("event_text"),
+        "reason",
+    )
+
+
 def result_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored messages whose results disagree, with the label that stuck.
 

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from polarity.plans import events, ingest, training, write_back
+from polarity.plans import events, ingest, monitoring, training, write_back
 
 
 def plan_of(df) -> str:
@@ -61,7 +61,7 @@ def test_frequent_ids_are_aggregated_before_the_join(spark, tables_tiny, query):
 
 BATCH_QUERIES = [
     (module, name)
-    for module in (training, ingest, write_back, events)
+    for module in (training, ingest, write_back, events, monitoring)
     for name in dir(module)
     if not name.startswith("_")
     and callable(getattr(module, name))
@@ -78,3 +78,12 @@ def test_no_cartesian_products(spark, tables_tiny, module, name):
     assert "BroadcastNestedLoopJoin" not in plan
     if name != "approx_term_topk":
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_expensive_expressions_run_once(spark, tables_tiny):
+    """Neither the filter on parsed results nor that on predictions computes them again."""
+    plan = plan_of(write_back.match_results(spark, tables_tiny))
+    assert plan.count("from_json(StructField(tweetId") <= 2 and plan.count("translate(") <= 2
+    wrong = plan_of(training.misclassified_examples(spark, tables_tiny))
+    filters = [part for part in wrong.split("\n\n") if ") Filter" in part.split("\n")[0]]
+    assert filters and not any("regexp_replace(" in part for part in filters)

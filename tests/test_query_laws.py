@@ -6,14 +6,19 @@ brute-force computation of the same thing.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from polarity.plans import streams, training, write_back
+from polarity import schemas
+from polarity.operators.events import decode_raw_records
+from polarity.operators.model import SentimentModel
+from polarity.plans import recovery, streams, training, write_back
 from polarity.plans.reference_sql import render
+from polarity.sources.store import MessageStore
 
 from compare import duckdb_for
 
@@ -119,6 +124,88 @@ def test_scoring_stream_and_restart(spark, tables_tiny):
     assert len(once) + rejects == total
 
 
+def test_topic_to_topic_starts_where_the_caller_says(spark, tables_tiny):
+    def results(df):
+        return Counter((row.tweetId, row.sentiment, row.score) for row in df.collect())
+
+    records = decode_raw_records(spark.read.parquet(f"{tables_tiny}/raw_events.parquet"))
+    later = (F.col("published_at") >= F.lit(streams.FIRST_START)) & F.col("text").isNotNull()
+    latest = results(streams.score_topic_to_topic(spark, tables_tiny))
+    assert Counter(key[0] for key in latest.elements()) == Counter(
+        row.tweetId for row in records.filter(later).collect()
+    )
+    everything = results(streams.score_raw_event_stream(spark, tables_tiny))
+    assert results(streams.score_topic_to_topic(spark, tables_tiny, starting="earliest")) == everything
+    wanted = records.filter("text is not null and (partition_id != 1 or record_offset >= 40)").count()
+    assert streams.score_topic_to_topic(spark, tables_tiny, starting={1: 40}).count() == wanted
+
+
+def test_scoring_lag_covers_every_result(spark, tables_tiny):
+    rows = sorted(streams.stream_scoring_lag(spark, tables_tiny).collect())
+    scored = decode_raw_records(spark.read.parquet(f"{tables_tiny}/raw_events.parquet")).filter("text is not null")
+    count, first, last = scored.agg(F.count("*"), F.min("published_at"), F.max("published_at")).first()
+    assert sum(row.n_results for row in rows) == count
+    times = [row.result_published_at for row in rows]
+    assert times == sorted(times)
+    assert all(row.min_lag <= row.avg_lag <= row.max_lag for row in rows)
+    earliest = min(row.result_published_at - dt.timedelta(seconds=row.max_lag) for row in rows)
+    latest = max(row.result_published_at - dt.timedelta(seconds=row.min_lag) for row in rows)
+    assert abs(earliest - first) < dt.timedelta(milliseconds=1) > abs(latest - last)
+
+
+def test_rescored_store_has_the_models_own_labels(spark, tables_tiny, tmp_path):
+    store_path = str(tmp_path / "store")
+    rows = recovery.rescore_store_after_retrain(spark, tables_tiny, str(tmp_path / "model"), store_path).collect()
+    messages = {row.id: row for row in spark.read.parquet(f"{tables_tiny}/messages.parquet").collect()}
+    assert len(rows) == len(messages)
+    by_text = {}
+    for row in rows:
+        stored = messages[row.id]
+        old = stored.processed_data
+        assert row.old_sentiment == (old and old.sentiment)
+        assert row.label_changed == (row.old_sentiment != row.new_sentiment)
+        if stored.raw_data is None or stored.raw_data.text is None:
+            assert (row.new_sentiment, row.new_score) == ((old.sentiment, old.score) if old else (None, None))
+        else:
+            by_text.setdefault(stored.raw_data.text, set()).add((row.new_sentiment, row.new_score))
+    assert all(len(labels) == 1 for labels in by_text.values())
+
+    store = MessageStore(spark, store_path, snapshot=f"{tables_tiny}/messages.parquet")
+    assert store.model_version() == 1
+    # Made-up results: one that the old model published late, and one published after the rescoring.
+    scored = sorted(row.id for row in rows if row.new_score is not None)[:2]
+    records = [
+        (0, at, bytearray(f'{{"tweetId":"{scored[at]}","sentiment":"LATE","score":0.5}}'.encode()), when)
+        for at, when in enumerate([dt.datetime(2000, 1, 1), dt.datetime(2200, 1, 1)])
+    ]
+    write_back.write_back_batch(spark.createDataFrame(records, schemas.RESULT_RECORD), store, "late")
+    now = {row.id: row.processed_data for row in store.messages().collect()}
+    assert now[scored[0]].sentiment != "LATE" and now[scored[1]].sentiment == "LATE"
+    version = recovery.rescore_store(store, SentimentModel.load(str(tmp_path / "model")))
+    changed = {row.id for row in recovery.label_changes(store, version).collect() if row.label_changed}
+    assert version == 2 and changed == {scored[1]}
+
+
+def test_rebuilt_store_ignores_repeated_deliveries(spark, tables_tiny, tmp_path):
+    raw = spark.read.parquet(f"{tables_tiny}/raw_events.parquet")
+    results = spark.read.parquet(f"{tables_tiny}/result_events.parquet")
+    again = raw.withColumn("record_offset", F.col("record_offset") + 1_000_000).withColumn(
+        "published_at", F.col("published_at") + F.expr("interval 100 days")
+    )
+    found = []
+    for name, events in (("once", raw), ("twice", raw.union(again))):
+        store = MessageStore(spark, str(tmp_path / name))
+        recovery.rebuild_store(store, events, results)
+        found.append({row.id: (row.raw_data, row.ingested_at) for row in store.messages().collect()})
+        assert store.near(spark.createDataFrame([(1,)], "id long")).count()
+    assert found[0] == found[1]
+    unusable = spark.read.parquet(store.quarantine_path(recovery.UNUSABLE))
+    assert unusable.filter("reason is null").count() == 0 < unusable.count()
+    assert spark.read.parquet(store.quarantine_path(write_back.ORPHANS)).join(
+        store.messages(), "id", "semi"
+    ).count() == 0
+
+
 def test_end_to_end_and_backfill(spark, tables_tiny):
     loop = streams.sentiment_loop_end_to_end(spark, tables_tiny)
     messages = spark.read.parquet(f"{tables_tiny}/messages.parquet")
@@ -130,7 +217,7 @@ def test_end_to_end_and_backfill(spark, tables_tiny):
     for r in new:
         by_text.setdefault(r["text"], set()).add((r["sentiment"], r["score"]))
     assert all(len(v) == 1 for v in by_text.values())
-    filled = streams.backfill_unscored_messages(spark, tables_tiny)
+    filled = recovery.backfill_unscored_messages(spark, tables_tiny)
     assert filled.count() == messages.count()
     left = filled.filter(F.col("processed_data").isNull() & F.col("raw_data.text").isNotNull()).count()
     assert left == 0
