@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarity.operators.corpus import explode_tokens
-from polarity.sources.scratch import checkpoint_root
+from polarity.operators.once import computed_once
 
 DEFAULT_MIN_DF = 5
 DEFAULT_VOCAB_SIZE = 5000
@@ -119,20 +119,23 @@ def term_frequency_rows(
     """Sparse ``*doc_cols, term, count`` rows over the vocabulary; unknown terms
     are ignored; ``docs`` holds one row per document.
 
-    Each document gets a compact key first (checkpointed, so the key is
-    stable), counting runs on (key, term), and the document columns are joined
-    back once per output row. Counting on the document columns themselves
-    would hash a long text once per token, quadratic in its length.
+    A document's terms are counted within its row, as runs of equal terms in the sorted token
+    array, so nothing is shuffled and no document is hashed or copied once per token.
     ``vocabulary`` holds at most ``vocab_size`` rows, so it is broadcast.
     """
-    checkpoint_root(docs.sparkSession)
-    keyed = (
-        docs.select(*doc_cols, tokens_col)
-        .withColumn("_doc", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    terms = computed_once(docs.select(*doc_cols, tokens_col), "_terms", F.sort_array(tokens_col))
+    full = terms.filter(F.size("_terms") > 0)
+    new = F.filter(
+        F.sequence(F.lit(0), F.size("_terms") - 1),
+        lambda at: ~F.get("_terms", at).eqNullSafe(F.get("_terms", at - 1)),
     )
-    known = explode_tokens(keyed, ["_doc"], tokens_col).join(
-        F.broadcast(vocabulary.select("term")), "term", "left_semi"
+    starts = computed_once(full, "_starts", new)
+    runs = F.transform(
+        "_starts",
+        lambda start, number: F.struct(
+            F.get("_terms", start).alias("term"),
+            (F.coalesce(F.get("_starts", number + 1), F.size("_terms")) - start).cast("bigint").alias("count"),
+        ),
     )
-    counts = known.groupBy("_doc", "term").agg(F.count(F.lit(1)).alias("count"))
-    return counts.join(keyed.select("_doc", *doc_cols), "_doc").select(*doc_cols, "term", "count")
+    counts = starts.select(*doc_cols, F.explode_outer(runs).alias("_run")).select(*doc_cols, "_run.term", "_run.count")
+    return counts.join(F.broadcast(vocabulary.select("term")), "term", "left_semi").select(*doc_cols, "term", "count")

@@ -30,6 +30,12 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sub.distinct_requests(read_table(spark, tables_dir, "post_requests"))
 
 
+def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request once, validated. Copies are equal, so the reason is found before they are
+    dropped, and texts that nobody selects stay out of the shuffle."""
+    return sub.distinct_requests(sub.validate_requests(read_table(spark, tables_dir, "post_requests")))
+
+
 def ingest_batch(
     requests: DataFrame,
     store: MessageStore,
@@ -96,7 +102,7 @@ def append_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_post_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accept or reject each request (null or blank text); rejects are quarantined."""
-    validated = sub.validate_requests(_requests(spark, tables_dir))
+    validated = _validated(spark, tables_dir)
     run = new_run_dir(spark, "validate")
     store = MessageStore(spark, f"{run}/store")
     _, rejected = sub.split_requests(validated)
@@ -113,13 +119,13 @@ def default_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted requests in the stored message shape."""
-    accepted, _ = sub.split_requests(sub.validate_requests(_requests(spark, tables_dir)))
+    accepted, _ = sub.split_requests(_validated(spark, tables_dir))
     return sub.to_messages(accepted)
 
 
 def assign_message_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New ids for accepted requests, continuing the store's ids in arrival order."""
-    accepted, _ = sub.split_requests(sub.validate_requests(_requests(spark, tables_dir)))
+    accepted, _ = sub.split_requests(_validated(spark, tables_dir))
     start = read_table(spark, tables_dir, "messages").agg(F.max("id")).collect()[0][0] or 0
     return sub.assign_ids(accepted.select("seq", "received_at"), REQUEST_ORDER, int(start))
 
@@ -131,13 +137,13 @@ def build_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_requests_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected requests per channel (as given) and reason."""
-    _, rejected = sub.split_requests(sub.validate_requests(_requests(spark, tables_dir)))
+    _, rejected = sub.split_requests(_validated(spark, tables_dir))
     return rejected.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_requests"))
 
 
 def request_volume_by_source_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted and rejected requests per day and defaulted channel."""
-    validated = sub.validate_requests(_requests(spark, tables_dir))
+    validated = _validated(spark, tables_dir)
     return validated.groupBy(
         F.to_date("received_at").alias("day"), sub.default_source("source").alias("source")
     ).agg(

@@ -87,3 +87,10 @@ def test_expensive_expressions_run_once(spark, tables_tiny):
     wrong = plan_of(training.misclassified_examples(spark, tables_tiny))
     filters = [part for part in wrong.split("\n\n") if ") Filter" in part.split("\n")[0]]
     assert filters and not any("regexp_replace(" in part for part in filters)
+
+
+def test_validation_shuffles_no_texts(spark, tables_tiny):
+    for job in (ingest.validate_post_requests, ingest.rejected_requests_by_reason, ingest.assign_message_ids):
+        plan = plan_of(job(spark, tables_tiny))
+        shuffles = [part for part in plan.split("\n\n") if ") Exchange" in part.split("\n")[0]]
+        assert not any("text#" in part for part in shuffles), job.__name__
