@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from polarity import schemas
 from polarity.functions import (
@@ -91,21 +92,38 @@ def set_result(processed: Column | str, sentiment: Column, score: Column) -> Col
     return F.when(p.isNull(), fresh).otherwise(updated)
 
 
+def set_keys(payload: Column | str, values: dict[str, Column]) -> Column:
+    """Set some top-level keys of an open (variant) payload, creating it when it is null.
+
+    Every other key keeps its value and type, nested nulls and 64-bit integers included.
+    """
+    p = F.col(payload) if isinstance(payload, str) else payload
+    entries = "map<string,variant>"
+    others = F.map_filter(F.variant_get(p, "$", entries), lambda key, _: ~key.isin(list(values)))
+    own = F.create_map(*(part for key, value in values.items() for part in (F.lit(key), value.cast("variant"))))
+    return F.to_variant_object(F.map_concat(F.coalesce(others, F.create_map().cast(entries)), own))
+
+
 def apply_results(messages: DataFrame, latest: DataFrame) -> DataFrame:
     """Update-only merge: every message once, with the winning result set on
     matched ids; ids, payloads and times never change and nothing is inserted.
 
-    Both sides hold one row per id, so the join has no hot key.
+    Both sides hold one row per id, so the join has no hot key. ``processed_data`` is a struct
+    of the two result fields, or an open (variant) payload whose other keys stay.
     """
+    kind = messages.schema["processed_data"].dataType
     win = latest.select(
         "id", F.col("sentiment").alias("_new_sentiment"), F.col("score").alias("_new_score")
     )
     merged = messages.join(win, "id", "left")
     matched = F.col("_new_sentiment").isNotNull()
-    new_processed = F.when(
-        matched, set_result("processed_data", F.col("_new_sentiment"), F.col("_new_score"))
-    ).otherwise(F.col("processed_data"))
-    return merged.withColumn("processed_data", new_processed.cast(schemas.PROCESSED_DATA)).drop(
+    new = {"sentiment": F.col("_new_sentiment"), "score": F.col("_new_score")}
+    if isinstance(kind, VariantType):
+        updated = set_keys("processed_data", new)
+    else:
+        kind, updated = schemas.PROCESSED_DATA, set_result("processed_data", *new.values())
+    new_processed = F.when(matched, updated).otherwise(F.col("processed_data"))
+    return merged.withColumn("processed_data", new_processed.cast(kind)).drop(
         "_new_sentiment", "_new_score"
     )
 

@@ -33,7 +33,7 @@ from urllib.parse import unquote
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, VariantType
 
 from polarity import schemas
 from polarity.operators.results import apply_results
@@ -71,12 +71,19 @@ class MessageStore:
 
     ``snapshot`` names an existing table of stored messages that the store
     reads in place, as its first batch, instead of copying it.
+
+    With ``open_payloads``, ``processed_data`` is a variant that may hold any keys; merging
+    results sets ``sentiment`` and ``score`` and keeps the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, snapshot: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, snapshot: str | None = None, open_payloads: bool = False
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.snapshot = snapshot
+        own = {"processed_data": VariantType()} if open_payloads else {}
+        self.schema = StructType([StructField(f.name, own.get(f.name, f.dataType)) for f in STORED_MESSAGE.fields])
 
     # -------------------------------------------------------------- paths
 
@@ -117,13 +124,13 @@ class MessageStore:
 
         ``in_order`` says that the partitions of ``rows`` hold successive id ranges already.
         """
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_MESSAGE.fields]
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         target = f"{self.messages_path}/part={batch}"
         rows = rows.select(*cols)
         if not in_order:
             rows = rows.repartitionByRange("id").sortWithinPartitions("id")
         rows.write.mode("overwrite").parquet(target)
-        written = self.spark.read.schema(STORED_MESSAGE).parquet(target)
+        written = self.spark.read.schema(self.schema).parquet(target)
         self._index(written, batch)
         marks = written.agg(F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n_rows"))
         marks.coalesce(1).write.mode("overwrite").parquet(f"{self.id_marks_path}/part={batch}")
@@ -151,7 +158,7 @@ class MessageStore:
     # -------------------------------------------------------------- reads
 
     def _snapshot_rows(self) -> DataFrame:
-        snap = self.spark.read.schema(schemas.MESSAGE).parquet(self.snapshot)
+        snap = self.spark.read.schema(StructType(self.schema.fields[:-1])).parquet(self.snapshot)
         return snap.select(
             *schemas.MESSAGE_COLUMNS,
             F.lit(None).cast("bigint").alias("request_seq"),
@@ -160,7 +167,7 @@ class MessageStore:
 
     def stored_rows(self) -> DataFrame:
         """Every stored message row with its ``part`` (batch) column."""
-        schema = StructType([*STORED_MESSAGE.fields, StructField("part", StringType())])
+        schema = StructType([*self.schema.fields, StructField("part", StringType())])
         written = self._read(self.messages_path, schema)
         if self.snapshot is None:
             return written
@@ -206,7 +213,7 @@ class MessageStore:
         schema = StructType([*KEY_BLOCKS.fields, StructField("part", StringType())])
         index = self._read(f"{self.path}/key_blocks", schema)
         if self.snapshot is not None and index.filter(F.col("part") == SNAPSHOT).isEmpty():
-            self._index(self.spark.read.schema(STORED_MESSAGE).parquet(self.snapshot), SNAPSHOT)
+            self._index(self.spark.read.schema(self.schema).parquet(self.snapshot), SNAPSHOT)
             index = self._read(f"{self.path}/key_blocks", schema)
         if excluding is not None:
             index = index.filter(F.col("part") != excluding)
@@ -214,8 +221,8 @@ class MessageStore:
         found = index.join(blocks, key, "left_semi").select("file").distinct().collect()
         files = [unquote(row.file) for row in found]
         if not files:
-            return self.spark.createDataFrame([], STORED_MESSAGE)
-        return self.spark.read.schema(STORED_MESSAGE).parquet(*files)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*files)
 
     def find(self, ids: DataFrame) -> DataFrame:
         """The stored rows whose ``id`` is among ``ids``."""

@@ -26,7 +26,7 @@ TABLES = [
 PLAN_MODULES = [training, ingest, write_back, events, streams, recovery, monitoring]
 
 # Columns holding JSON text are compared as parsed JSON.
-JSON_COLUMNS = {"value"}
+JSON_COLUMNS = {"value", "payload"}
 # Payload text of bytes that are not UTF-8 is not fixed; such values compare equal.
 PAYLOAD_COLUMNS = {"value_text", "tweet_text"}
 

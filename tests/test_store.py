@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -164,3 +165,21 @@ def test_snapshot_is_looked_up_by_id_range(spark, tmp_path):
     near = store.near(spark.createDataFrame([(5000,)], "id long"))
     assert 1 <= len(near.inputFiles()) <= 3
     assert store.find(spark.createDataFrame([(5000,), (9000,)], "id long")).first().id == 5000
+
+
+def test_open_payloads_keep_other_keys(spark, tmp_path):
+    """Made-up payloads with keys that the merge does not own."""
+    payloads = {1: '{"sentiment":"OLD","tags":{"n":9007199254740993,"x":null}}', 2: None, 3: '{"tags":[1,"a"]}'}
+    rows = spark.createDataFrame([(key, ("t", None), T0, text) for key, text in payloads.items()],
+                                 "id long, raw_data struct<text:string,source:string>, ingested_at timestamp_ntz, json string")
+    store = MessageStore(spark, str(tmp_path / "store"), open_payloads=True)
+    store.seed(rows.withColumn("processed_data", F.parse_json("json")))
+    results = [(0, key, 1, f'{{"tweetId":"{key}","sentiment":"Positive","score":0.5}}') for key in (1, 2)]
+    for _ in range(2):
+        write_back_batch(_result_records(spark, results), store, "results-0")
+        found = {row.id: row.json for row in store.messages().select("id", F.to_json("processed_data").alias("json")).collect()}
+        assert {key: json.loads(text) for key, text in found.items()} == {
+            1: {"sentiment": "POSITIVE", "score": 0.5, "tags": {"n": 9007199254740993, "x": None}},
+            2: {"sentiment": "POSITIVE", "score": 0.5},
+            3: {"tags": [1, "a"]},
+        }
