@@ -26,12 +26,24 @@ BUCKETS, LENGTHS, DIMENSIONS = 1 << 18, (4, 5), 4
 #: Words of a passage, and labelled documents that training reads: toxic and other ones.
 PASSAGE_WORDS, TOXIC_EXAMPLES, OTHER_EXAMPLES = 16, 1500, 3000
 
-_LONGEST = 24
+#: Characters of a word's parts, and words that are cut into n-grams at once.
+_LONGEST, _WORDS = 24, 10_000
 
 
 def subwords(distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every character n-gram of each word, and the word it belongs to.
-    Words are closed by marks; very long ones are cut into parts that overlap."""
+
+    Words are handled a few at a time, since they take far more room than their n-grams.
+    """
+    starts = range(0, max(1, len(distinct)), _WORDS)
+    parts = [_subwords(distinct[start : start + _WORDS]) for start in starts]
+    rows = [(own + start).astype(np.int32) for (_, own), start in zip(parts, starts, strict=True)]
+    return np.concatenate([buckets for buckets, _ in parts]), np.concatenate(rows)
+
+
+def _subwords(distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``subwords`` of a few words. They are closed by marks; very long ones are cut into parts
+    that overlap."""
     marked = ["<" + word + ">" for word in distinct.tolist()]
     owner = np.arange(len(marked))
     long = [at for at, word in enumerate(marked) if len(word) > _LONGEST]
@@ -51,7 +63,17 @@ def subwords(distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             own, start = np.nonzero(codes[:, length - 1 : length - 1 + _LONGEST])
             rows.append(owner[own])
             buckets.append(mix(value[own, start]) % np.uint64(BUCKETS))
-    return np.concatenate(buckets).astype(np.int64), np.concatenate(rows)
+    return np.concatenate(buckets).astype(np.int32), np.concatenate(rows).astype(np.int32)
+
+
+def _sums(index: np.ndarray, values: np.ndarray, chosen: np.ndarray, size: int) -> np.ndarray:
+    """The sum of ``values[chosen]`` for each value of ``index`` below ``size``, taken in parts
+    so that nothing as long as ``index`` is made."""
+    total = np.zeros(size)
+    for start in range(0, len(index), 500_000):
+        part = slice(start, start + 500_000)
+        total += np.bincount(index[part], values[chosen[part]], size)
+    return total
 
 
 def passages(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,15 +124,16 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 100, seed: int = 0) ->
     if not full.any() or len(np.unique(toxic)) < 2:
         rate = (toxic.sum() + 1) / (len(toxic) + 2)
         return Model(np.zeros(BUCKETS), float(np.log(rate / (1 - rate))))
-    buckets, rows = subwords(distinct)
-    sizes = np.maximum(1, np.bincount(rows, minlength=len(distinct)))
+    (buckets, rows), number = subwords(distinct), len(distinct)
+    del distinct  # the strings take more room than all else
+    sizes = np.maximum(1, np.bincount(rows, minlength=number))
     cuts, owner = passages(bounds)
     toxic = toxic[full].astype(float)
     speed, bias = np.zeros_like(embeddings), 0.0
     class_squares, bias_square = np.full_like(classes, 1e-6), 1e-6
     for step in range(steps):
         difference = classes[1] - classes[0]
-        words = np.bincount(rows, (embeddings @ difference)[buckets], len(distinct)) / sizes
+        words = _sums(rows, embeddings @ difference, buckets, number) / sizes
         total = np.concatenate([[0], np.cumsum(words[places])])
         if step < steps // 4:
             low, high = bounds[:-1][full], bounds[1:][full]
@@ -123,8 +146,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 100, seed: int = 0) ->
         spread = np.zeros(len(places) + 1)
         np.add.at(spread, low, error / (high - low))
         np.add.at(spread, high, -error / (high - low))
-        of_word = np.bincount(places, np.cumsum(spread)[:-1], len(distinct)) / sizes
-        of_bucket = np.bincount(buckets, of_word[rows], BUCKETS)
+        of_word = np.bincount(places, np.cumsum(spread)[:-1], number) / sizes
+        of_bucket = _sums(buckets, of_word, rows, BUCKETS)
         of_classes = np.outer([-1, 1], embeddings.T @ of_bucket)
         speed = 0.8 * speed + of_bucket[:, None] * difference
         embeddings -= 20 * np.abs(error).sum() * speed / (np.abs(speed).max() + 1e-12)
@@ -137,8 +160,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 100, seed: int = 0) ->
 
 def fit_examples(examples: DataFrame) -> Model:
     """Train on ``examples`` (doc_id, text, label 0 or 1), a bounded sample, on the driver."""
-    rows = examples.orderBy("doc_id", "text").collect()
-    return fit(pa.array([row.text for row in rows], pa.string()), np.array([row.label for row in rows]))
+    table = examples.select("doc_id", "text", "label").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return fit(table.column(1).combine_chunks(), table.column(2).to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
