@@ -7,11 +7,11 @@ language. Nothing is tokenised and no features are chosen.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,9 @@ DOCUMENTS, DICTIONARY_BYTES = 400, 64_000
 #: leaning on the dictionaries and not on its own beginning.
 BLOCK_BYTES = 2048
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+_NO_LETTERS = regex.compile(r"\P{L}+")
+#: Characters read of a labelled document, from a place of its own.
+_PART = 2000
 
 
 def words_only(text: str) -> bytes:
@@ -37,8 +39,10 @@ def words_only(text: str) -> bytes:
 def fit_dictionaries(examples: DataFrame) -> dict[str, bytes]:
     """Raw dictionary contents by language from ``examples`` (doc_id, text, label), which
     must be a bounded sample: they are put together on the driver. Every example gives an
-    equal part, so that one long text doesn't fill a dictionary."""
-    part = F.substring("text", 1, 2000).alias("text")
+    equal part, so that one long text doesn't fill a dictionary. It is taken from anywhere in
+    the text, by a hash of the id, so that common openings don't fill one either."""
+    places = F.greatest(F.length("text") - _PART, F.lit(0)) + 1
+    part = F.substring("text", 1 + F.pmod(F.xxhash64("doc_id"), places).cast("int"), F.lit(_PART)).alias("text")
     texts: dict[str, list[bytes]] = {}
     for row in examples.select("label", "doc_id", part).orderBy("label", "doc_id", "text").collect():
         texts.setdefault(row.label, []).append(words_only(row.text))

@@ -79,9 +79,7 @@ def section_tokens(
         for batch in slices(batches):
             doc_ids, texts = batch.columns
             found: list[list[np.ndarray]] = [[], [], [], [], []]
-            for doc_id, text, ids in zip(
-                doc_ids.to_numpy(zero_copy_only=False), texts.to_pylist(), encode(texts), strict=True
-            ):
+            for at, (text, ids) in enumerate(zip(texts.to_pylist(), encode(texts), strict=True)):
                 sections = [section + separator for section in (text or "").split(separator)]
                 sections[-1] = sections[-1].removesuffix(separator)
                 if len(sections) > 1 and not sections[-1]:
@@ -92,15 +90,14 @@ def section_tokens(
                 number = len(sections)
                 counts = attribute(token_ends, ends, rule)
                 starts = np.concatenate([[0], chars[:-1]])
-                columns = np.full(number, doc_id), np.arange(number), starts, chars, counts
+                columns = np.full(number, at), np.arange(number), starts, chars, counts
                 for column, values in zip(found, columns, strict=True):
                     column.append(values)
-            types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.float64()
+            own, *others = (np.concatenate(values) for values in found)
+            types = pa.int32(), pa.int64(), pa.int64(), pa.float64()
+            columns = [pa.array(values, kind) for values, kind in zip(others, types, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate(values), kind, from_pandas=True)
-                    for values, kind in zip(found, types, strict=True)
-                ],
+                [doc_ids.take(pa.array(own)), *columns],
                 ["doc_id", "section", "start_char", "end_char", "tokens"],
             )
 

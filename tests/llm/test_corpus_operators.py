@@ -317,3 +317,26 @@ def test_single_pairs_are_found_in_a_large_label(spark, monkeypatch):
     linked = {row.vec_id for row in found if row.n_links}
     assert len(close) > 1000
     assert len(linked & set(close.tolist())) >= 0.99 * len(close)
+
+
+def test_lines_are_removed_beside_columns_of_any_name(spark):
+    """Made-up documents with columns that are named like those of the operator."""
+    columns = "doc_id long, text string, removed_lines string, any_kept string, removed_from string, n_chars int"
+    line = " ".join(words(3, 12))
+    rows = [(1, f"{line}\nfirst", "a", "b", "c", 0), (2, f"second\n{line}", "d", "e", "f", 0)]
+    found = sorted(line_dedup.drop_repeated_lines(spark.createDataFrame(rows, columns)).collect())
+    assert [tuple(row) for row in found] == [
+        (1, f"{line}\nfirst", "a", "b", "c", len(line) + 6),
+        (2, "second", "d", "e", "f", 6),
+    ]
+
+
+def test_large_ids_survive_beside_null_ones(spark):
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    rows = spark.createDataFrame([(2**53 + 1, "a b", "", ""), (None, "a", "", "")], DOCS).coalesce(1)
+    assert {row.doc_id for row in token_attribution.section_tokens(rows, ranks).collect()} == {2**53 + 1, None}
+
+
+def test_only_letters_tell_a_language():
+    assert compression_language.words_only("½ ² ① Ⅷ 12_3 !") == b""
+    assert compression_language.words_only("Ça va² 漢字") == "ça va 漢字".encode()
