@@ -11,18 +11,9 @@ from polarity.functions.text import java_trim
 # Training merges exactly this label into another one (case and spaces matter).
 DEFAULT_LABEL_MERGES = {"Irrelevant": "Neutral"}
 
-# Labels the message store recognises after trimming; anything else is
-# upper-cased as it is. Both spellings of each label are accepted.
-STORED_LABELS = {
-    "Positive": "POSITIVE",
-    "positive": "POSITIVE",
-    "Negative": "NEGATIVE",
-    "negative": "NEGATIVE",
-    "Neutral": "NEUTRAL",
-    "neutral": "NEUTRAL",
-    "Irrelevant": "NEUTRAL",
-    "irrelevant": "NEUTRAL",
-}
+# Labels that are stored as neutral, in exactly these spellings.
+STORED_AS_NEUTRAL = ("Irrelevant", "irrelevant")
+NEUTRAL_LABEL = "NEUTRAL"
 UNKNOWN_LABEL = "UNKNOWN"
 
 
@@ -40,14 +31,11 @@ def canonical_sentiment(col: Column | str) -> Column:
     """The label stored with a message for a raw result label.
 
     Null becomes ``UNKNOWN``. Otherwise the value is trimmed like Java's
-    ``String.trim`` (every character up to U+0020), the known spellings map to
-    ``POSITIVE``/``NEGATIVE``/``NEUTRAL`` (``Irrelevant`` folds into
-    ``NEUTRAL``), and anything else is upper-cased by full Unicode rules, so
-    ``IRRELEVANT`` stays and ``''`` stays ``''``.
+    ``String.trim`` (every character up to U+0020). ``Irrelevant`` and
+    ``irrelevant`` become ``NEUTRAL``, and anything else is upper-cased by full
+    Unicode rules, so ``IRRELEVANT`` stays and ``''`` stays ``''``.
     """
     c = as_col(col)
     trimmed = java_trim(c)
-    mapped = F.upper(trimmed)
-    for raw, stored in reversed(list(STORED_LABELS.items())):
-        mapped = F.when(trimmed == F.lit(raw), F.lit(stored)).otherwise(mapped)
+    mapped = F.when(trimmed.isin(*STORED_AS_NEUTRAL), F.lit(NEUTRAL_LABEL)).otherwise(F.upper(trimmed))
     return F.when(c.isNull(), F.lit(UNKNOWN_LABEL)).otherwise(mapped)

@@ -39,8 +39,8 @@ BLANK_CHARS_CLASS = (
 BLANK_TEXT_PATTERN = "^" + BLANK_CHARS_CLASS + r"*\z"
 
 # Spark's default English stop-word list (StopWordsRemover, 181 words), as
-# shipped with Spark. The model uses the JVM copy; this copy feeds the SQL
-# oracles and is checked against the JVM copy by the tests.
+# shipped with Spark. The model's stop-word stage and the reference SQL use this
+# copy, which the tests compare with Spark's own.
 ENGLISH_STOP_WORDS = tuple("""
 i me my myself we our ours ourselves you your yours yourself yourselves he him
 his himself she her hers herself it its itself they them their theirs themselves
@@ -89,7 +89,8 @@ def collapse_whitespace(col: Column | str) -> Column:
 def clean_text(col: Column | str) -> Column:
     """All five stages composed; null stays null.
 
-    The result holds only ``a-z`` and single spaces, and cleaning is idempotent.
+    The result holds only ``a-z`` and single spaces. Cleaning it again may change it:
+    deleted characters can join the letters around them to a new ``http``.
     """
     return collapse_whitespace(letters_only(strip_mentions(strip_urls(lowercase(col)))))
 

@@ -98,7 +98,7 @@ def decode_result_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded results encoded again as one JSON object each (nulls omitted)."""
-    decoded = decode_result_events(spark, tables_dir)
+    decoded = res.decode_results(_records(spark, tables_dir)).filter("is_object")
     return decoded.select(
         "partition_id", "record_offset", pf.encode_json("tweetId", "sentiment", "score").alias("value")
     )
