@@ -113,23 +113,17 @@ def fit_vocabulary(
     )
 
 
-def term_frequency_rows(
-    docs: DataFrame, vocabulary: DataFrame, doc_cols: list[str], tokens_col: str = "filtered"
-) -> DataFrame:
-    """Sparse ``*doc_cols, term, count`` rows over the vocabulary; unknown terms
-    are ignored; ``docs`` holds one row per document.
+def term_rows(docs: DataFrame, doc_cols: list[str], tokens_col: str = "filtered") -> DataFrame:
+    """``*doc_cols, term, count`` for each distinct term of each row; a row without terms
+    gives one with both null.
 
-    A document's terms are counted within its row, as runs of equal terms in the sorted token
-    array, so nothing is shuffled and no document is hashed or copied once per token.
-    ``vocabulary`` holds at most ``vocab_size`` rows, so it is broadcast.
+    Terms are counted within their row, as runs of equal terms in the sorted token array, so
+    nothing is shuffled and no document is hashed or copied once per token.
     """
     terms = computed_once(docs.select(*doc_cols, tokens_col), "_terms", F.sort_array(tokens_col))
-    full = terms.filter(F.size("_terms") > 0)
-    new = F.filter(
-        F.sequence(F.lit(0), F.size("_terms") - 1),
-        lambda at: ~F.get("_terms", at).eqNullSafe(F.get("_terms", at - 1)),
-    )
-    starts = computed_once(full, "_starts", new)
+    places = F.when(F.size("_terms") > 0, F.sequence(F.lit(0), F.size("_terms") - 1))
+    new = F.filter(places, lambda at: ~F.get("_terms", at).eqNullSafe(F.get("_terms", at - 1)))
+    starts = computed_once(terms, "_starts", new)
     runs = F.transform(
         "_starts",
         lambda start, number: F.struct(
@@ -137,5 +131,14 @@ def term_frequency_rows(
             (F.coalesce(F.get("_starts", number + 1), F.size("_terms")) - start).cast("bigint").alias("count"),
         ),
     )
-    counts = starts.select(*doc_cols, F.explode_outer(runs).alias("_run")).select(*doc_cols, "_run.term", "_run.count")
+    return starts.select(*doc_cols, F.explode_outer(runs).alias("_run")).select(*doc_cols, "_run.term", "_run.count")
+
+
+def term_frequency_rows(
+    docs: DataFrame, vocabulary: DataFrame, doc_cols: list[str], tokens_col: str = "filtered"
+) -> DataFrame:
+    """Sparse ``*doc_cols, term, count`` rows over the vocabulary; unknown terms
+    are ignored; ``docs`` holds one row per document. ``vocabulary`` holds at most
+    ``vocab_size`` rows, so it is broadcast."""
+    counts = term_rows(docs, doc_cols, tokens_col)
     return counts.join(F.broadcast(vocabulary.select("term")), "term", "left_semi").select(*doc_cols, "term", "count")

@@ -362,8 +362,12 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _evaluation_row(preds: DataFrame) -> DataFrame:
-    pc = metrics.per_class(metrics.confusion(preds))
-    return pc.agg(
+    return evaluation_of(metrics.confusion(preds))
+
+
+def evaluation_of(confusion: DataFrame) -> DataFrame:
+    """One row: the rows counted in ``confusion``, their accuracy and weighted F1."""
+    return metrics.per_class(confusion).agg(
         F.sum("support").cast("bigint").alias("n_valid"),
         F.try_divide(F.sum("tp").cast("double"), F.sum("support")).alias("accuracy"),
         F.try_divide(F.sum(F.col("support") * F.col("f1")), F.sum("support")).alias("weighted_f1"),

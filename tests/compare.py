@@ -11,7 +11,7 @@ from pathlib import Path
 
 import duckdb
 
-from polarity.plans import events, ingest, monitoring, recovery, streams, training, write_back
+from polarity.plans import events, ingest, monitoring, recovery, review, streams, training, write_back
 from polarity.plans.reference_sql import INVALID_UTF8
 
 TABLES = [
@@ -23,7 +23,7 @@ TABLES = [
     "result_events",
 ]
 
-PLAN_MODULES = [training, ingest, write_back, events, streams, recovery, monitoring]
+PLAN_MODULES = [training, ingest, write_back, events, streams, recovery, monitoring, review]
 
 # Columns holding JSON text are compared as parsed JSON.
 JSON_COLUMNS = {"value", "payload"}
