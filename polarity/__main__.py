@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from polarity.plans import events, ingest, monitoring, recovery, streams, training, write_back
+from polarity.plans import events, ingest, monitoring, recovery, review, streams, training, write_back
 
-MODULES = (training, ingest, write_back, events, streams, recovery, monitoring)
+MODULES = (training, ingest, write_back, events, streams, recovery, monitoring, review)
 HELPERS = {"prepared_split", "training_docs", "trained_model", "vocabulary_frame", "hold_out_predictions",
            "merged_messages", "saved_model"}
 
