@@ -255,6 +255,26 @@ def test_reordered_lines_do_not_hide_a_near_copy(spark):
     assert {row.doc_id: row.first_doc_id for row in found} == {at: at % 12 for at in range(24)}
 
 
+def test_only_runs_that_lines_share_are_kept(spark):
+    shared = words(1, 20)
+    texts = [" ".join(own) for own in ([*shared, "one"], [*shared, "two"], [*shared, "two"], words(2, 30), words(3, 200))]
+    lines = line_dedup._lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    keys = {row.doc_id: row.key for row in lines.collect()}
+    rows = line_dedup._buckets(lines.where("spelling is not null")).collect()
+    assert {row.key for row in rows} == {keys[0], keys[1]}
+    assert len(rows) == len(set(rows))
+
+
+def test_shared_runs_may_reach_over_batches():
+    rows = [(1, 5), (2, 5), (2, 5), (3, 5), (3, 6), (3, 6), (3, 7), (4, 1), (5, 1), (5, 2)]
+    expected = [(3, 5), (3, 6), (3, 7), (5, 1), (5, 2)]
+    for size in range(1, len(rows) + 1):
+        parts = [np.array(rows[at : at + size]) for at in range(0, len(rows), size)]
+        batches = [pa.RecordBatch.from_arrays([pa.array(part[:, 0]), pa.array(part[:, 1])], ["bucket", "key"]) for part in parts]
+        found = [tuple(row.values()) for batch in line_dedup._repeated(iter(batches)) for row in batch.to_pylist()]
+        assert found == expected
+
+
 VECTORS = "vec_id long, embedding array<float>, label int"
 
 
