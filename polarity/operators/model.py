@@ -154,20 +154,29 @@ def predict(pipeline: PipelineModel, prepared: DataFrame, text_col: str = "clean
     )
 
 
+#: Training rows of one partition. Files can hold millions of rows that only one task can read.
+PARTITION_ROWS = 200_000
+
+
 def train(train_prepared: DataFrame, config: TrainConfig | None = None) -> SentimentModel:
     """Fit the model on prepared training rows (``target``, ``cleaned_text``).
 
-    The token arrays are computed once and persisted; the label counts, the
-    term statistics and the logistic-regression iterations all read them.
+    The filtered token arrays are computed once and persisted; the term statistics and the
+    logistic regression read them. Large inputs are dealt evenly over partitions before, so
+    what one task holds does not depend on how the files are cut.
     """
     config = config or TrainConfig()
     words = list(config.stop_words) if config.stop_words is not None else None
-    docs = filtered_tokens(train_prepared.select("target", "cleaned_text"), words=words)
+    labels, n_train = fit_labels(train_prepared)
+    if not labels:
+        raise ValueError("the training split has no complete rows")
+    examples = train_prepared.select("target", "cleaned_text")
+    if n_train > PARTITION_ROWS:
+        tasks = examples.sparkSession.sparkContext.defaultParallelism
+        examples = examples.repartition(max(tasks, -(-n_train // PARTITION_ROWS)))
+    docs = filtered_tokens(examples, words=words).select("target", "filtered")
     docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        labels, n_train = fit_labels(docs)
-        if not labels:
-            raise ValueError("the training split has no complete rows")
         vocab = fit_vocabulary(docs, n_train, "filtered", config.vocab_size, config.min_df)
         stages = feature_stages(vocab, config)
         features = docs

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from polarity import schemas
 from polarity.functions import clean_text
+from polarity.operators import model as model_module
 from polarity.operators.model import SentimentModel, TrainConfig, train
 from polarity.sources.topics import FileTopic
 from polarity.streaming import jobs
@@ -39,6 +40,24 @@ def fitted(spark):
     return train(_corpus(spark, 400, 1), TrainConfig(min_df=2))
 
 
+def test_large_inputs_are_dealt_over_partitions(spark, monkeypatch):
+    # One file may hold all rows, so they come in one partition.
+    corpus, seen = _corpus(spark, 400, 1).coalesce(1), []
+    fit_vocabulary = model_module.fit_vocabulary
+
+    def fit(docs, *args):
+        seen.append((docs.columns, docs.rdd.glom().map(len).collect()))
+        return fit_vocabulary(docs, *args)
+
+    monkeypatch.setattr(model_module, "fit_vocabulary", fit)
+    monkeypatch.setattr(model_module, "PARTITION_ROWS", 10)
+    assert train(corpus, TrainConfig(min_df=2)).n_train == 400
+    [(columns, sizes)] = seen
+    assert columns == ["target", "filtered"]
+    assert sum(sizes) == 400
+    assert max(sizes) <= 20
+
+
 def test_model_learns(spark, fitted):
     valid = _corpus(spark, 200, 2)
     preds = fitted.predict(valid)
