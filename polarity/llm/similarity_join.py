@@ -3,30 +3,33 @@
 Documents are sets of word shingles with minwise signatures. In each of several
 independent trees, documents branch by the signature values that the node chooses,
 so similar ones tend to stay together. Small nodes are compared exhaustively, larger
-ones branch again. The number of trees follows from the recall that is wanted. Links
-are confirmed on the full sets.
+ones branch again. The number of trees follows from the recall that is wanted. Documents
+that have a likely partner are compared again where they met, on their full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from polarity.llm.links import closest_links, components, groups, in_blocks
 from polarity.llm.words import distinct_words, hashes, mix
 from polarity.llm.workspace import Workspace, read, slices
 
 #: Values of a signature, and documents of a node that are compared with each other.
-SIGNATURE, NODE = 128, 1000
+SIGNATURE, NODE = 128, 2000
 #: Children that a document goes to in each larger node, and levels before nodes that
 #: do not get smaller are compared block by block.
 BRANCHES, LEVELS = 2, 2
+#: Different shingles that are counted in one go where full sets are compared.
+SHINGLES = 2048
 
 _ROWS = "path long, node long, component long, signature binary"
 
@@ -104,13 +107,13 @@ def _equal_values(signatures: np.ndarray) -> np.ndarray:
     return equal
 
 
-def _roots(nodes: DataFrame, trees: int) -> DataFrame:
+def _roots(nodes: DataFrame, trees: range) -> DataFrame:
     names = ["path", "node", "component", "signature"]
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             table = _table(batch.column(2))
-            for tree in range(trees):
+            for tree in trees:
                 root = np.full(len(table), 1000 * (tree + 1), np.uint64)
                 paths = pa.array(_paths(root, table, 0).view(np.int64))
                 yield pa.RecordBatch.from_arrays([paths, *batch.columns], names)
@@ -118,59 +121,51 @@ def _roots(nodes: DataFrame, trees: int) -> DataFrame:
     return nodes.select("node", "component", "signature").mapInArrow(plant, _ROWS)
 
 
-def _compare(rows: DataFrame, similarity: float, most: int, across: bool) -> DataFrame:
-    """Links worth checking within the nodes of up to ``most`` documents (``signature`` is null),
-    and the documents of larger nodes on their next paths, with their component in ``other``."""
+def _compare(rows: DataFrame, similarity: float, most: int) -> DataFrame:
+    """Of tree nodes of up to ``most`` documents, the documents with a likely partner in another
+    component (``signature`` is null), and the documents of larger nodes on their next paths."""
     likely = SIGNATURE * (similarity - 4 * np.sqrt(similarity * (1 - similarity) / SIGNATURE))
-    names = ["path", "node", "other", "signature"]
+    names = ["path", "node", "component", "signature"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, whole in groups(batches, most):
-            own, component = (table.column(at).to_numpy() for at in (1, 2))
+            component = table.column(2).to_numpy()
+            if whole and (component == component[0]).all():
+                continue
             signatures = _table(table.column(3))
             if whole:
-                equal = _equal_values(signatures)
-                if across:
-                    equal[component[:, None] == component] = -1
-                    left, right = np.nonzero(np.triu(equal >= likely, 1))
-                else:
-                    left, right = closest_links(SIGNATURE - equal, SIGNATURE - likely)
-                if len(left):
-                    columns = [
-                        pa.array(np.full(len(left), table.column(0)[0].as_py())),
-                        pa.array(own[left]),
-                        pa.array(own[right]),
-                        pa.nulls(len(left), pa.binary()),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, names)
+                near = (_equal_values(signatures) >= likely) & (component[:, None] != component)
+                met = table.select([0, 1, 2]).filter(pa.array(near.any(1)))
+                if met.num_rows:
+                    columns = [column.combine_chunks() for column in met.columns]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.nulls(met.num_rows, pa.binary())], names)
                 continue
             for branch in range(BRANCHES):
                 paths = _paths(table.column(0).to_numpy().view(np.uint64), signatures, branch)
-                columns = [pa.array(paths.view(np.int64)), pa.array(own), pa.array(component)]
-                yield pa.RecordBatch.from_arrays([*columns, table.column(3).combine_chunks()], names)
+                columns = [column.combine_chunks() for column in table.columns[1:]]
+                yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), *columns], names)
 
     grouped = rows.repartition("path").sortWithinPartitions("path")
-    return grouped.mapInArrow(compare, "path long, node long, other long, signature binary")
+    return grouped.mapInArrow(compare, _ROWS)
 
 
-def candidate_links(
-    work: Workspace, nodes: DataFrame, similarity: float, recall: float, across: bool
-) -> DataFrame:
-    """Pairs (a, b) of ``nodes`` (node, component, signature) that may reach ``similarity``, and
-    the ``path`` of a tree node where they met: the closest ones that connect the similar
-    documents of each tree node or, ``across`` components, all of them."""
+def tree_count(similarity: float, recall: float) -> int:
+    """How many trees let two documents of this ``similarity`` meet with a chance of ``recall``."""
     missed = 0.0  # the chance that a pair as similar as asked gets lost below one node
     for _ in range(50):
         missed = (1 - similarity + similarity * missed) ** BRANCHES
-    trees = ceil(log(1 - recall) / log(1 - similarity * (1 - missed)))
+    return ceil(log(1 - recall) / log(1 - similarity * (1 - missed)))
+
+
+def candidate_links(work: Workspace, nodes: DataFrame, similarity: float, trees: range) -> DataFrame:
+    """Where those of ``nodes`` (node, component, signature) meet that may reach ``similarity``
+    with one of another component: rows (path, node, component). All likely pairs share a
+    ``path``, but only their documents are written, not the pairs."""
     rows, found = _roots(nodes, trees), []
     for level in range(LEVELS + 1):
-        compared = work.keep(_compare(rows, similarity, NODE if level < LEVELS else 1 << 40, across))
-        met = compared.where("signature is null")
-        found.append(met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"), "path"))
-        rows = compared.where("signature is not null").select(
-            "path", "node", F.col("other").alias("component"), "signature"
-        )
+        compared = work.keep(_compare(rows, similarity, NODE if level < LEVELS else 1 << 40))
+        found.append(compared.where("signature is null").select("path", "node", "component"))
+        rows = compared.where("signature is not null")
         if rows.isEmpty():
             break
         if level == LEVELS - 1:
@@ -178,42 +173,48 @@ def candidate_links(
             rows = in_blocks(rows, "path", "node", NODE).select(
                 F.col("cell").alias("path"), "node", "component", "signature"
             )
-    links = found[0]
-    for more in found[1:]:
-        links = links.union(more)
-    return links.groupBy("a", "b").agg(F.min("path").alias("path"))
-
-
-def confirm(work: Workspace, docs: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``links`` (a, b, path) between documents whose full sets are similar enough. Links with
-    one ``path`` are checked together, so a set is sent there once and not for every link."""
+    return reduce(DataFrame.union, found)
+
+
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which two of ``sets``, each of distinct values, share ``percent`` of what either has."""
+    sizes = np.array([len(own) for own in sets])
+    _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.cumsum(counts > 1) - 1
+    several = np.flatnonzero(counts[place] > 1)
+    place, owner = number[place[several]], np.repeat(np.arange(len(sets)), sizes)[several]
+    order = np.argsort(place, kind="stable")
+    place, owner = place[order], owner[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for first in range(0, np.count_nonzero(counts > 1), SHINGLES):
+        start, end = np.searchsorted(place, [first, first + SHINGLES])
+        held = np.zeros((len(sets), place[end - 1] - first + 1), np.float32)
+        held[owner[start:end], place[start:end] - first] = 1
+        shared += held @ held.T
+    np.fill_diagonal(shared, sizes)
+    return (shared > 0) & (100 * shared >= percent * (sizes[:, None] + sizes - shared))
+
+
+def confirm(texts: DataFrame, met: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all components with similar ``texts`` (node, text) in one path of
+    ``met`` (path, node, component). All documents of a path are compared on their full sets."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [own.tobytes() for own in text_shingles(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "own"])
+            sets = [own.tobytes() for own in text_shingles(batch.column(3), size)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(sets, pa.binary())], ["path", "node", "component", "own"]
+            )
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in groups(batches, 1 << 40):
-            held = table.column(3).is_valid()
-            members, asked = table.filter(held), table.filter(pc.invert(held))
-            sets = [np.frombuffer(own, np.uint64) for own in members.column(3).to_pylist()]
-            found = dict(zip(members.column(1).to_pylist(), sets, strict=True))
-            close = []
-            for one, other in zip(asked.column(1).to_pylist(), asked.column(2).to_pylist(), strict=True):
-                a, b = found[one], found[other]
-                near = 100 * min(len(a), len(b)) >= percent * max(len(a), len(b))
-                shared = len(np.intersect1d(a, b, assume_unique=True)) if near else 0
-                close.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            pairs = asked.select([1, 2]).filter(pa.array(close, pa.bool_())).rename_columns(["a", "b"])
-            yield from pairs.to_batches()
-
-    used = links.select(F.col("a").alias("doc_id")).union(links.select("b")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(used, "doc_id", "semi")
-    sets = work.keep(texts.mapInArrow(collect, "node long, own binary"))
-    members = links.select("path", F.col("a").alias("node")).union(links.select("path", "b")).distinct()
-    members = members.join(sets, "node").select("path", "node", F.lit(None).cast("long").alias("other"), "own")
-    rows = members.union(links.select("path", "a", "b", F.lit(None).cast("binary")))
+        for table, _ in groups(collect(batches), 1 << 40):
+            node, component = (table.column(at).to_numpy() for at in (1, 2))
+            linked = similar_sets([np.frombuffer(own, np.uint64) for own in table.column(3).to_pylist()], percent)
+            left, right = closest_links(1 - linked, 0)
+            new = component[left] != component[right]
+            yield pa.RecordBatch.from_arrays([pa.array(node[left[new]]), pa.array(node[right[new]])], ["a", "b"])
+
+    rows = met.join(texts, "node").select("path", "node", "component", "text")
     return rows.repartition("path").sortWithinPartitions("path").mapInArrow(check, "a long, b long")
 
 
@@ -227,25 +228,30 @@ def group_near_duplicates(
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links) and
     ``kept`` (it is that document). Texts that are null or without words link with nothing,
     as do rows with a null id, whose component is null. Documents with equal sets are one
-    node of the search, so copies cost nothing. The closest pairs are linked first; then all
-    likely pairs between different groups are checked. Repeated rows have equal results.
+    node of the search, so copies cost nothing. The first tree links most of them; the others
+    only look for links between different groups. Repeated rows have equal results.
     """
     work = Workspace(docs.sparkSession, "similarity")
     signed = work.keep(_signed(docs, size))
     first = signed.where("n_shingles > 0").groupBy("key", "key2").agg(F.min("doc_id").alias("node"))
     nodes = signed.join(first, ["key", "key2"]).where("doc_id = node").select("node", "signature")
     nodes, links, found = work.keep(nodes), None, None
-    for across in (False, True):
+    # Every round joins the texts by node, so they are shuffled once and kept in that order.
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts.where("node is not null").repartition(partitions, "node").persist(StorageLevel.DISK_ONLY)
+    for trees in (range(1), range(1, tree_count(percent / 100, recall))):
         if found is None:
             placed = nodes.withColumn("component", F.col("node"))
         else:
             placed = nodes.join(found, "node", "left").withColumn(
                 "component", F.coalesce("component", "node")
             )
-        pairs = work.keep(candidate_links(work, placed, percent / 100, recall, across))
-        confirmed = work.keep(confirm(work, docs, pairs, size, percent))
+        met = candidate_links(work, placed, percent / 100, trees)
+        confirmed = work.keep(confirm(texts, met, size, percent))
         links = confirmed if links is None else links.union(confirmed)
         found = components(work, links)
+    texts.unpersist()
     component = F.when(
         F.col("n_shingles") > 0, F.coalesce("component", "node")
     ).otherwise(F.col("doc_id"))

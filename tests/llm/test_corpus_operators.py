@@ -209,10 +209,24 @@ def test_all_likely_pairs_between_groups_are_candidates(spark):
     signature = similarity_join.signature(np.arange(1, 100, dtype=np.uint64) << np.uint64(32)).tobytes()
     rows = [(at, at // 2, bytearray(signature)) for at in range(80)]
     nodes = spark.createDataFrame(rows, "node long, component long, signature binary")
-    links = similarity_join.candidate_links(Workspace(spark, "test"), nodes, 0.8, 0.99, across=True)
-    assert {(row.a, row.b) for row in links.collect()} == {
-        (a, b) for a, b in combinations(range(80), 2) if a // 2 != b // 2
-    }
+    trees = similarity_join.tree_count(0.8, 0.99)
+    met = similarity_join.candidate_links(Workspace(spark, "test"), nodes, 0.8, range(trees)).collect()
+    places = {}
+    for row in met:
+        places.setdefault(row.path, []).append((row.node, row.component))
+    pairs = {(a, b) for own in places.values() for (a, of_a), (b, of_b) in combinations(sorted(own), 2) if of_a != of_b}
+    assert pairs == {(a, b) for a, b in combinations(range(80), 2) if a // 2 != b // 2}
+    assert len(met) == 80 * trees  # a row for each document, not for each pair
+
+
+def test_similar_sets_equal_plain_counts():
+    rng = np.random.default_rng(0)
+    sets = [np.unique(rng.integers(0, 2**63, 3000, np.uint64)) for _ in range(3)]
+    sets += [np.unique(np.concatenate([own[: rng.integers(2600, 3000)], sets[2][:20]])) for own in sets for _ in range(6)]
+    sets += [sets[0][:1], sets[1][:1]]
+    expected = [[100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for b in sets] for a in sets]
+    assert similarity_join.similar_sets(sets, 80).tolist() == expected
+    assert similarity_join.similar_sets([sets[0], sets[1]], 80).tolist() == [[True, False], [False, True]]
 
 
 def test_repeated_lines(spark, odd, none):
