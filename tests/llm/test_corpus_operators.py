@@ -279,6 +279,20 @@ def test_only_runs_that_lines_share_are_kept(spark):
     assert len(rows) == len(set(rows))
 
 
+def test_runs_at_other_places_of_lines_are_not_shared(spark):
+    shared = words(1, 12)
+    texts = [" ".join(own) for own in ([*shared, *words(2, 30)], [*words(3, 30), *shared])]
+    lines = line_dedup._lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert line_dedup._buckets(lines).count() == 0
+
+
+def test_small_buckets_give_their_pairs_once(spark):
+    rows = [(bucket, 10 * bucket + at, 10 * bucket + at, 0, 20) for bucket in range(4) for at in range(3)]
+    met = spark.createDataFrame(rows, "bucket long, key long, component long, parity long, length long")
+    assert line_dedup._meet(met, 1000, False).count() == 12
+    assert line_dedup._meet(met, 1000, True).count() == 0
+
+
 def test_shared_runs_may_reach_over_batches():
     rows = [(1, 5), (2, 5), (2, 5), (3, 5), (3, 6), (3, 6), (3, 7), (4, 1), (5, 1), (5, 2)]
     expected = [(3, 5), (3, 6), (3, 7), (5, 1), (5, 2)]
